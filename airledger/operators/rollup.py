@@ -2,8 +2,9 @@
 
 Hour h covers (h - 1 hour, h]. ``readings`` counts rows, repeats included; the value
 statistics use only values that are neither null nor NaN. Sensors unknown to ``sensors`` are
-included. The rollup table is partitioned by hour (``hour_key`` = 'yyyyMMddHH'), so
-recomputing a set of hours overwrites exactly those partitions.
+included. The rollup table is partitioned by UTC day of the hour (``day_key``), so
+recomputing a set of hours rewrites only the days that hold them and keeps their other
+hours.
 """
 
 from __future__ import annotations
@@ -67,32 +68,71 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def with_hour_key(rollup: DataFrame) -> DataFrame:
-    return rollup.withColumn("hour_key", F.date_format("hour", "yyyyMMddHH"))
+def with_day_key(rollup: DataFrame) -> DataFrame:
+    return rollup.withColumn("day_key", F.date_format("hour", "yyyyMMdd"))
+
+
+def _hadoop(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm = _hadoop(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path))
 
 
 def write_rollup(spark: SparkSession, rollup: DataFrame, table: str) -> None:
-    """Overwrite the hour partitions present in ``rollup``; other hours stay.
+    """Replace the whole rollup table, one folder per UTC day of the hour."""
+    (with_day_key(rollup).select(*ROLLUP_COLUMNS, "day_key").repartition("day_key")
+     .write.mode("overwrite").partitionBy("day_key").parquet(table))
 
-    Rows are clustered by hour first, so each hour partition is written by one task as one
-    file instead of one small file per task and hour.
+
+def replace_hours(spark: SparkSession, fresh: DataFrame, hour_keys: DataFrame, table: str) -> None:
+    """Replace exactly the hours listed in ``hour_keys`` (column ``hour``) with ``fresh``.
+
+    The day partitions holding those hours are rebuilt from their other hours plus the
+    fresh rows in a staging folder, then swapped in one day folder at a time; partitions of
+    other days are not touched.
     """
-    keyed = with_hour_key(rollup).select(*ROLLUP_COLUMNS, "hour_key")
-    (keyed.repartition("hour_key").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("hour_key").parquet(table))
+    if not _exists(spark, table):
+        write_rollup(spark, fresh, table)
+        return
+    hours = hour_keys.select("hour").distinct()
+    days = [r["day_key"] for r in with_day_key(hours).select("day_key").distinct().collect()]
+    if not days:
+        return
+    current = read_rollup(spark, table).withColumn("day_key", F.date_format("hour", "yyyyMMdd")).filter(
+        F.col("day_key").isin(days))
+    kept = current.join(hours, "hour", "left_anti").drop("day_key")
+    staging = f"{table.rstrip('/')}/_staging"
+    write_rollup(spark, kept.unionByName(fresh.select(*ROLLUP_COLUMNS)), staging)
+    fs, jvm = _hadoop(spark, table)
+    path = jvm.org.apache.hadoop.fs.Path
+    for day in days:
+        target = path(f"{table.rstrip('/')}/day_key={day}")
+        source = path(f"{staging}/day_key={day}")
+        if fs.exists(target):
+            fs.delete(target, True)
+        if fs.exists(source):
+            fs.rename(source, target)
+    fs.delete(path(staging), True)
 
 
 def read_rollup(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*ROLLUP_COLUMNS)
+    return spark.read.option("basePath", table).parquet(table).select(*ROLLUP_COLUMNS)
 
 
 def refresh_hourly_rollup(spark: SparkSession, readings: DataFrame, table: str,
                           hours: Iterable | None = None) -> int:
     """Recompute the given hours (default all) into the rollup table; rows written."""
-    hours = None if hours is None else list(hours)
-    write_rollup(spark, hourly_rollup(readings, hours), table)
-    written = spark.read.parquet(table)
-    if hours is not None:
-        keys = sorted({lt.as_instant(h).strftime("%Y%m%d%H") for h in hours})
-        written = written.filter(F.col("hour_key").cast("string").isin(keys))
-    return written.count()
+    if hours is None:
+        write_rollup(spark, hourly_rollup(readings), table)
+        return spark.read.parquet(table).count()
+    hours = sorted({lt.as_instant(h) for h in hours})
+    fresh = hourly_rollup(readings, hours)
+    schema = "hour timestamp"
+    marks = spark.createDataFrame([(h,) for h in hours], schema) if hours else spark.createDataFrame([], schema)
+    replace_hours(spark, fresh, marks, table)
+    return read_rollup(spark, table).filter(F.col("hour").isin([lt.instant_lit(h) for h in hours])).count()
