@@ -75,14 +75,17 @@ def claim_state(as_of) -> tuple[Column, Column]:
 
 
 def pending_rows(spark: SparkSession, ledger: DataFrame, sensor_nodes: DataFrame, timezones: DataFrame,
-                 as_of) -> DataFrame:
+                 as_of, complete_at=None) -> DataFrame:
     """Ledger rows due for export at ``as_of`` (dirty, complete, unclaimed or claim expired).
 
-    Adds ``stale_claim``; rows of sites without a usable zone never qualify.
+    A day is complete when its next local midnight is at or before ``complete_at``
+    (default ``as_of``); a stream that replays history judges completeness by its data
+    clock while stamping and claiming by the processing clock. Adds ``stale_claim``; rows
+    of sites without a usable zone never qualify.
     """
     claimed, stale = claim_state(as_of)
     dirty = F.col("exported_on").isNull() | F.coalesce(F.col("modified_on") > F.col("exported_on"), F.lit(False))
-    complete = F.col("day_end") <= lt.instant_lit(as_of)
+    complete = F.col("day_end") <= lt.instant_lit(as_of if complete_at is None else complete_at)
     free = ~claimed | F.coalesce(stale, F.lit(False))
     return (
         with_day_end(ledger, node_zones(spark, sensor_nodes, timezones))
@@ -93,9 +96,9 @@ def pending_rows(spark: SparkSession, ledger: DataFrame, sensor_nodes: DataFrame
 
 
 def pending_days(spark: SparkSession, ledger: DataFrame, sensor_nodes: DataFrame, timezones: DataFrame,
-                 as_of, limit: int | None = None) -> DataFrame:
+                 as_of, limit: int | None = None, complete_at=None) -> DataFrame:
     """Pending location-days with their 1-based position in the order runs take them."""
-    rows = pending_rows(spark, ledger, sensor_nodes, timezones, as_of).select(*KEY, "stale_claim")
+    rows = pending_rows(spark, ledger, sensor_nodes, timezones, as_of, complete_at).select(*KEY, "stale_claim")
     return with_position(rows, ORDER, limit).select("sensor_nodes_id", "day", "position", "stale_claim")
 
 

@@ -36,7 +36,8 @@ OUTCOME_COLUMNS = ["sensor_nodes_id", "day", "format", "key", "records", "has_er
 class Publisher:
     """Where and how files are published, and where run state is kept.
 
-    ``root`` is the destination folder or URI (files go under ``{root}/records/...``) and
+    ``as_of`` stamps exports and claims; days count as complete at ``complete_at``
+    (default ``as_of``). ``root`` is the destination folder or URI (files go under ``{root}/records/...``) and
     ``key_root`` the prefix recorded in the ledger: ``root`` itself when one is given, else
     the public archive URI, for which a fresh folder under ``work`` stands in. ``work``
     holds the ledger snapshots and run manifests.
@@ -49,6 +50,7 @@ class Publisher:
     key_root: str | None = None
     work: str | None = None
     as_of: dt.datetime = AS_OF
+    complete_at: dt.datetime | None = None
     store: LedgerStore = field(init=False)
     _runs: int = field(default=0, init=False)
 
@@ -135,7 +137,7 @@ class Publisher:
 
     def pending(self, ledger: DataFrame, limit: int | None) -> DataFrame:
         t = self.tables
-        return L.pending_days(self.spark, ledger, t.sensor_nodes, t.timezones, self.as_of, limit)
+        return L.pending_days(self.spark, ledger, t.sensor_nodes, t.timezones, self.as_of, limit, self.complete_at)
 
     def export_pending(self, limit: int | None = EXPORT_LIMIT) -> DataFrame:
         """Claim the next pending days (committed first), publish them, record the outcomes."""
