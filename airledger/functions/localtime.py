@@ -62,13 +62,13 @@ def offset_seconds(ts: Column, tz: Column) -> Column:
 
 
 def offset_text(seconds: Column) -> Column:
-    """'+HH:MM' or '-HH:MM' for an offset in seconds."""
+    """'+HH:MM' or '-HH:MM' for an offset in seconds (built without format_string, which is slow)."""
     mag = F.abs(seconds)
-    return F.format_string(
-        "%s%02d:%02d",
+    return F.concat(
         F.when(seconds < 0, F.lit("-")).otherwise(F.lit("+")),
-        (mag / 3600).cast("int"),
-        ((mag % 3600) / 60).cast("int"),
+        F.lpad((mag / 3600).cast("int").cast("string"), 2, "0"),
+        F.lit(":"),
+        F.lpad(((mag % 3600) / 60).cast("int").cast("string"), 2, "0"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions import localtime as lt
+from airledger.operators.records import join_dimension
 
 
 def not_in(df: DataFrame, excluded: DataFrame, key: str) -> DataFrame:
@@ -44,7 +45,7 @@ def location_day_counts(t) -> DataFrame:
     )
     readings = t.measurements.select("sensors_id", "datetime", "value")
     return (
-        readings.join(dim, "sensors_id")
+        join_dimension(readings, dim, "sensors_id")
         .withColumn("day", lt.utc_reading_day(F.col("datetime")))
         .groupBy("sensor_nodes_id", "day")
         .agg(F.sum(F.when(F.col("value").isNotNull(), F.col("copies")).otherwise(0)).cast("long").alias("n"))

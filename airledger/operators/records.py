@@ -1,10 +1,11 @@
 """Published record rows: the sensor dimension, local-day assignment and export projections.
 
 The plan for every export is one scan of ``measurements`` joined on ``sensors_id`` to a
-flattened sensor dimension. The dimension is small next to the readings; Spark broadcasts
-it when its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and falls back
-to a shuffle join otherwise, with AQE splitting the partition of a hot sensor. Only the two
-tables that never grow (measurands, timezones) are broadcast unconditionally.
+flattened sensor dimension. ``join_dimension`` counts the dimension first and broadcasts it
+only when it has at most ``BROADCAST_MAX_ROWS`` rows; beyond that it is a shuffle join, in
+which AQE splits the partition of a hot sensor. Left to itself the planner may broadcast
+the fact table instead when its files are small, which stops working as it grows. Only the
+two tables that never grow (measurands, timezones) are broadcast unconditionally.
 """
 
 from __future__ import annotations
@@ -94,9 +95,20 @@ def dimension_from(spark: SparkSession, t) -> DataFrame:
                                t.timezones)
 
 
+# Largest dimension broadcast to every task: about 200 bytes a row, so at most ~100 MB.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def join_dimension(fact: DataFrame, dimension: DataFrame, key: str, how: str = "inner",
+                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a fact table to a dimension, broadcasting the dimension only under a checked size."""
+    small = dimension.limit(max_rows + 1).count() <= max_rows
+    return fact.join(F.broadcast(dimension) if small else dimension, key, how)
+
+
 def located_readings(readings: DataFrame, dimension: DataFrame) -> DataFrame:
     """Readings of publishable sensors with the owning site and local ``day``."""
-    return readings.join(dimension, "sensors_id").withColumn(
+    return join_dimension(readings, dimension, "sensors_id").withColumn(
         "day", lt.reading_day(F.col("datetime"), F.col("tz"))
     )
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.operators.records import join_dimension
 from airledger.operators.zones import zones_with_names
 
 QUARANTINE_COLUMNS = ["sensors_id", "datetime", "value", "lat", "lon", "added_on", "reason"]
@@ -61,7 +62,7 @@ def unpublishable(spark: SparkSession, t) -> DataFrame:
         "known", F.lit(True)
     )
     return (
-        t.measurements.join(known, "sensors_id", "left")
+        join_dimension(t.measurements, known, "sensors_id", "left")
         .withColumn("reason", F.when(F.col("known").isNull(), F.lit("unknown_sensor"))
                     .otherwise(F.col("reason")))
         .filter(F.col("reason").isNotNull())
