@@ -58,9 +58,20 @@ _SORT_TS = "_instant"
 
 
 def _csv_bytes(table: pa.Table, header: bool) -> bytes:
-    frame = table.to_pandas()
-    text = frame.to_csv(index=False, header=header, quoting=csv.QUOTE_NONNUMERIC, lineterminator="\r\n")
-    return text.encode("utf-8")
+    """The rows in the published dialect; NaN and null both become "" as in pandas' writer."""
+    buf = io.StringIO()
+    writer = csv.writer(buf, quoting=csv.QUOTE_NONNUMERIC, lineterminator="\r\n")
+    if header:
+        writer.writerow(table.column_names)
+    columns = []
+    for name in table.column_names:
+        column = table.column(name)
+        values = column.to_pylist()
+        if pa.types.is_floating(column.type):
+            values = [None if v is None or v != v else v for v in values]
+        columns.append(values)
+    writer.writerows(zip(*columns))
+    return buf.getvalue().encode("utf-8")
 
 
 class _FileWriter:
