@@ -99,10 +99,23 @@ def dimension_from(spark: SparkSession, t) -> DataFrame:
 BROADCAST_MAX_ROWS = 500_000
 
 
+# Outcomes of size checks, per dimension plan and the files it reads, so that a job joining
+# the same dimension several times counts it once.
+_size_checks: dict[tuple, bool] = {}
+
+
+def fits_broadcast(dimension: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``dimension`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    check = (dimension.semanticHash(), tuple(sorted(dimension.inputFiles())), max_rows)
+    if check not in _size_checks:
+        _size_checks[check] = dimension.limit(max_rows + 1).count() <= max_rows
+    return _size_checks[check]
+
+
 def join_dimension(fact: DataFrame, dimension: DataFrame, key: str, how: str = "inner",
                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension only under a checked size."""
-    small = dimension.limit(max_rows + 1).count() <= max_rows
+    small = fits_broadcast(dimension, max_rows)
     return fact.join(F.broadcast(dimension) if small else dimension, key, how)
 
 

@@ -7,10 +7,12 @@ import pytest
 
 from airledger.operators import access_logs as A
 
-# The request pattern as Python states it: \w is Unicode-aware there.
+# The request pattern as Python states it: \w is Unicode-aware there, digits are ASCII and
+# '.' stops only at a newline.
 PYTHON_PATTERN = re.compile(
-    r'\[(.+)\] (\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}) ([\w:/\-\.@=]+) \w+ ([\w\.]+) ([\w\-/\.%]+) '
-XX
+    r'\[(.+)\] ([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}) ([\w:/\-\.@=]+) \w+ ([\w\.]+) ([\w\-/\.%]+) '
+    r'"[\w/\.\- &%=?]+" [\w\- ]+ "-" "(.+)"'
+)
 
 # Made-up log lines for the test: IPv4, IPv6, a real referrer, a Unicode requester, empty.
 MADE_UP = [
