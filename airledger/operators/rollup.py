@@ -2,21 +2,35 @@
 
 Hour h covers (h - 1 hour, h]. ``readings`` counts rows, repeats included; the value
 statistics use only values that are neither null nor NaN. Sensors unknown to ``sensors`` are
-included. The rollup table is partitioned by UTC day of the hour (``day_key``), so
-recomputing a set of hours rewrites only the days that hold them and keeps their other
-hours.
+included. The rollup table is partitioned by UTC day of the hour: ``day_key=yyyyMMdd/v=N``
+holds version N of that day. Recomputing a set of hours writes a new version of only the
+days that hold them, keeping their other hours; readers take each day's newest version, so
+a refresh that dies part-way leaves every day readable and whole.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
 
 from airledger.functions import localtime as lt
+from airledger.sinks import folders
 
 ROLLUP_COLUMNS = ["sensors_id", "hour", "readings", "value_count", "min_value", "max_value", "avg_value"]
+ROLLUP_SCHEMA = StructType([
+    StructField("sensors_id", LongType()),
+    StructField("hour", TimestampType()),
+    StructField("readings", LongType()),
+    StructField("value_count", LongType()),
+    StructField("min_value", DoubleType()),
+    StructField("max_value", DoubleType()),
+    StructField("avg_value", DoubleType()),
+])
+_VERSION = re.compile(r"/day_key=(\d{8})/v=(\d+)$")
 
 
 def hour_ending(ts: Column) -> Column:
@@ -72,56 +86,71 @@ def with_day_key(rollup: DataFrame) -> DataFrame:
     return rollup.withColumn("day_key", F.date_format("hour", "yyyyMMdd"))
 
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+def _day_versions(spark: SparkSession, table: str) -> dict[str, list[int]]:
+    """Version numbers present per day folder of the table."""
+    found: dict[str, list[int]] = {}
+    for path in folders.glob_names(spark, f"{table.rstrip('/')}/day_key=*/v=*"):
+        m = _VERSION.search(path)
+        if m:
+            found.setdefault(m.group(1), []).append(int(m.group(2)))
+    return found
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jvm = _hadoop(spark, path)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path))
+def replace_days(spark: SparkSession, rows: DataFrame, days: Iterable[str], table: str) -> None:
+    """Make ``rows`` the whole content of each day in ``days`` (``yyyyMMdd`` keys).
+
+    The rows are written once, partitioned by day, into a staging folder of this run; each
+    day folder is then renamed to the next version of that day. Older versions stay where they
+    are and are no longer read; days not listed are not touched.
+    """
+    days = sorted(set(days))
+    if not days:
+        return
+    base = table.rstrip("/")
+    staging = folders.attempt_dir(base, "refresh")
+    (with_day_key(rows).select(*ROLLUP_COLUMNS, "day_key").repartition("day_key")
+     .write.partitionBy("day_key").parquet(staging))
+    versions = _day_versions(spark, base)
+    fs, path_cls = folders.hadoop_fs(spark, base)
+    for day in days:
+        target = f"{base}/day_key={day}/v={max(versions.get(day, [0])) + 1:06d}"
+        source = f"{staging}/day_key={day}"
+        if fs.exists(path_cls(source)):
+            folders.move_into_place(spark, source, target)
+        else:
+            fs.mkdirs(path_cls(target))  # the day has no rows any more
+    folders.remove_own(spark, staging)
 
 
 def write_rollup(spark: SparkSession, rollup: DataFrame, table: str) -> None:
-    """Replace the whole rollup table, one folder per UTC day of the hour."""
-    (with_day_key(rollup).select(*ROLLUP_COLUMNS, "day_key").repartition("day_key")
-     .write.mode("overwrite").partitionBy("day_key").parquet(table))
+    """Replace the whole rollup table: every day it holds or ``rollup`` has gets a new version."""
+    fresh_days = [r["day_key"] for r in with_day_key(rollup).select("day_key").distinct().collect()]
+    replace_days(spark, rollup, set(fresh_days) | set(_day_versions(spark, table)), table)
 
 
 def replace_hours(spark: SparkSession, fresh: DataFrame, hour_keys: DataFrame, table: str) -> None:
     """Replace exactly the hours listed in ``hour_keys`` (column ``hour``) with ``fresh``.
 
-    The day partitions holding those hours are rebuilt from their other hours plus the
-    fresh rows in a staging folder, then swapped in one day folder at a time; partitions of
-    other days are not touched.
+    The days holding those hours get a new version made of their other hours plus the fresh
+    rows; days of other hours are not touched.
     """
-    if not _exists(spark, table):
-        write_rollup(spark, fresh, table)
-        return
     hours = hour_keys.select("hour").distinct()
     days = [r["day_key"] for r in with_day_key(hours).select("day_key").distinct().collect()]
     if not days:
         return
-    current = read_rollup(spark, table).withColumn("day_key", F.date_format("hour", "yyyyMMdd")).filter(
-        F.col("day_key").isin(days))
-    kept = current.join(hours, "hour", "left_anti").drop("day_key")
-    staging = f"{table.rstrip('/')}/_staging"
-    write_rollup(spark, kept.unionByName(fresh.select(*ROLLUP_COLUMNS)), staging)
-    fs, jvm = _hadoop(spark, table)
-    path = jvm.org.apache.hadoop.fs.Path
-    for day in days:
-        target = path(f"{table.rstrip('/')}/day_key={day}")
-        source = path(f"{staging}/day_key={day}")
-        if fs.exists(target):
-            fs.delete(target, True)
-        if fs.exists(source):
-            fs.rename(source, target)
-    fs.delete(path(staging), True)
+    kept = read_rollup(spark, table, days).join(hours, "hour", "left_anti")
+    replace_days(spark, kept.unionByName(fresh.select(*ROLLUP_COLUMNS)), days, table)
 
 
-def read_rollup(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.option("basePath", table).parquet(table).select(*ROLLUP_COLUMNS)
+def read_rollup(spark: SparkSession, table: str, days: Iterable[str] | None = None) -> DataFrame:
+    """The current rollup: the newest version of every day folder (or of ``days`` only)."""
+    wanted = None if days is None else set(days)
+    base = table.rstrip("/")
+    paths = [f"{base}/day_key={day}/v={max(vs):06d}" for day, vs in sorted(_day_versions(spark, base).items())
+             if wanted is None or day in wanted]
+    if not paths:
+        return spark.createDataFrame([], ROLLUP_SCHEMA)
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(*paths).select(*ROLLUP_COLUMNS)
 
 
 def refresh_hourly_rollup(spark: SparkSession, readings: DataFrame, table: str,
@@ -129,7 +158,7 @@ def refresh_hourly_rollup(spark: SparkSession, readings: DataFrame, table: str,
     """Recompute the given hours (default all) into the rollup table; rows written."""
     if hours is None:
         write_rollup(spark, hourly_rollup(readings), table)
-        return spark.read.parquet(table).count()
+        return read_rollup(spark, table).count()
     hours = sorted({lt.as_instant(h) for h in hours})
     fresh = hourly_rollup(readings, hours)
     schema = "hour timestamp"

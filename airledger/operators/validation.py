@@ -71,8 +71,8 @@ def unpublishable(spark: SparkSession, t) -> DataFrame:
 
 
 def write_quarantine(flagged: DataFrame, path: str) -> None:
-    """Write unpublishable readings as a Parquet table partitioned by reason."""
-    flagged.write.mode("overwrite").partitionBy("reason").parquet(path)
+    """Write unpublishable readings as a new Parquet table partitioned by reason; ``path`` must not exist."""
+    flagged.write.partitionBy("reason").parquet(path)
 
 
 def summarise_quarantine(quarantined: DataFrame) -> DataFrame:

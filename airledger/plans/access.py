@@ -33,12 +33,13 @@ def access_log_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def access_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Frequency tables over all logs; request rows and rejects are written as CSV under ``out``."""
+    """Frequency tables over all logs; request rows and rejects are written as CSV under ``out``,
+    which must be a new folder."""
     lines = _lines(spark, root)
     target = (out or new_run_dir(spark, "access_report")).rstrip("/")
     requests = A.parse_access_log(lines).select(*A.FIELDS, "log")
-    requests.write.mode("overwrite").option("header", True).csv(f"{target}/requests")
-    A.access_log_rejects(lines).write.mode("overwrite").option("header", True).csv(f"{target}/rejects")
+    requests.write.option("header", True).csv(f"{target}/requests")
+    A.access_log_rejects(lines).write.option("header", True).csv(f"{target}/rejects")
     written = spark.read.schema(requests.schema).option("header", True).csv(f"{target}/requests")
     return A.access_counts(written)
 

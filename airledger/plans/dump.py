@@ -7,7 +7,8 @@ values and readings of unknown sensors; there is no row cap and no index column.
 A day's output is a folder named ``measurements_v1_{D}00_{D+1}00.csv.gz`` holding gzip CSV
 parts, each with one header line, written in parallel by Spark's CSV writer. A range of days
 is written in one pass partitioned by day, then each day folder is renamed to its name;
-days without readings get a header-only part.
+days without readings get a header-only part. A day folder appears only complete, and one
+that already exists under ``out`` is kept as it is: to redo a backup, write to a new folder.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from airledger.defaults import SAMPLE_DAY
 from airledger.functions import localtime as lt
 from airledger.session import new_run_dir, utc_session
+from airledger.sinks import folders
 from airledger.sources.tables import SCHEMAS, SourceTables
 
 CSV_OPTIONS = {
@@ -36,19 +38,14 @@ def dump_name(day: dt.date) -> str:
     return f"measurements_v1_{day:%Y%m%d}00_{nxt:%Y%m%d}00.csv.gz"
 
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
 def write_day(readings: DataFrame, day, out: str) -> str:
     """Write the readings of UTC day ``day`` under ``out``; the path of the day's folder."""
     d = lt.as_date(day)
     target = f"{out.rstrip('/')}/{dump_name(d)}"
     from airledger.operators.records import utc_day_readings
 
-    utc_day_readings(readings, d).write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
+    rows = utc_day_readings(readings, d)
+    folders.write_once(readings.sparkSession, lambda path: rows.write.options(**CSV_OPTIONS).csv(path), target)
     return target
 
 
@@ -62,22 +59,21 @@ def write_days(spark: SparkSession, readings: DataFrame, first, last, out: str)
         (F.col("datetime") > lt.instant_lit(lo)) & (F.col("datetime") <= lt.instant_lit(hi))
     ).withColumn("dump_day", F.date_format(
         F.col("datetime") - F.expr("INTERVAL 1 MICROSECOND"), "yyyyMMdd"))
-    staging = f"{out}/_staging"
-    rows.write.mode("overwrite").partitionBy("dump_day").options(**CSV_OPTIONS).csv(staging)
-    fs, _, jvm = _hadoop(spark, out)
+    staging = folders.attempt_dir(out, "staging")
+    rows.write.partitionBy("dump_day").options(**CSV_OPTIONS).csv(staging)
     empty = spark.createDataFrame([], SCHEMAS["measurements"])
     paths = []
     day = first
     while day <= last:
-        source = jvm.org.apache.hadoop.fs.Path(f"{staging}/dump_day={day:%Y%m%d}")
+        source = f"{staging}/dump_day={day:%Y%m%d}"
         target = f"{out}/{dump_name(day)}"
-        if fs.exists(source):
-            fs.rename(source, jvm.org.apache.hadoop.fs.Path(target))
+        if folders.exists(spark, source):
+            folders.move_into_place(spark, source, target)
         else:
-            empty.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
+            folders.write_once(spark, lambda path: empty.write.options(**CSV_OPTIONS).csv(path), target)
         paths.append(target)
         day += dt.timedelta(days=1)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    folders.remove_own(spark, staging)
     return paths
 
 

@@ -13,6 +13,7 @@ which local days are complete.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from airledger.functions import localtime as lt
 from airledger.operators import ledger as L
 from airledger.operators import records as R
 from airledger.session import new_run_dir, utc_session
+from airledger.sinks import folders
 from airledger.sinks.ledger_store import LedgerStore
 from airledger.sinks.location_files import write_location_days
 from airledger.sources.tables import SourceTables
@@ -53,6 +55,7 @@ class Publisher:
     complete_at: dt.datetime | None = None
     store: LedgerStore = field(init=False)
     _runs: int = field(default=0, init=False)
+    _run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12], init=False)
 
     def __post_init__(self):
         utc_session(self.spark)
@@ -75,8 +78,8 @@ class Publisher:
 
     def _persist(self, df: DataFrame, kind: str) -> DataFrame:
         self._runs += 1
-        path = f"{self.work}/{kind}/run-{self._runs:06d}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.work}/{kind}/run-{self._run_id}-{self._runs:06d}"
+        df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     # -- work
@@ -210,8 +213,8 @@ def drain_export_backlog(spark: SparkSession, root: str, limit: int = EXPORT_LIM
         if outcomes.limit(1).count() == 0:
             break
         batch += 1
-        outcomes.select(*KEY, F.lit(batch).alias("batch"), "key", "records", "has_error").write.mode(
-            "overwrite").parquet(f"{rounds_dir}/round-{batch:06d}")
+        rows = outcomes.select(*KEY, F.lit(batch).alias("batch"), "key", "records", "has_error")
+        folders.write_once(spark, lambda path: rows.write.parquet(path), f"{rounds_dir}/round-{batch:06d}")
     if batch == 0:
         return spark.createDataFrame([], "sensor_nodes_id bigint, day date, batch int, key string, "
                                          "records bigint, has_error boolean")
@@ -220,13 +223,8 @@ def drain_export_backlog(spark: SparkSession, root: str, limit: int = EXPORT_LIM
 
 
 def _finished_rounds(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p)
-                  if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+    """Round folders already written; each appears only complete."""
+    return sorted(folders.glob_names(spark, f"{path.rstrip('/')}/round-*"))
 
 
 def late_days(spark: SparkSession, t, ledger: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ one ledger snapshot written from the outcomes, never before them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ def moves_from_listing(plan: DataFrame, listing: DataFrame, fmt: str, bucket: st
                          F.when(found, "moved").otherwise("NoSuchKey").alias("outcome"))
 
 
-def moves_by_copy(plan: DataFrame, storage_root: str, fmt: str, delete: bool = False) -> DataFrame:
+def moves_by_copy(plan: DataFrame, storage_root: str, fmt: str) -> DataFrame:
     """Copy each planned file under ``storage_root`` (a bucket URI or mounted folder)."""
     base = storage_root.rstrip("/")
     paths = plan.select(
@@ -65,7 +67,7 @@ def moves_by_copy(plan: DataFrame, storage_root: str, fmt: str, delete: bool = F
         F.concat(F.lit(base + "/"), _source_object(F.col("old_key"), fmt)).alias("old_path"),
         F.concat(F.lit(base + "/"), K.key_object(F.col("new_key"))).alias("new_path"),
     )
-    return copy_files(paths, delete).select(*KEY, "old_key", "new_key", "position", "outcome")
+    return copy_files(paths).select(*KEY, "old_key", "new_key", "position", "outcome")
 
 
 def record_moves(ledger: DataFrame, outcomes: DataFrame, as_of) -> DataFrame:
@@ -79,7 +81,7 @@ def record_moves(ledger: DataFrame, outcomes: DataFrame, as_of) -> DataFrame:
 
 def migrate_layout(spark: SparkSession, root: str, day=None, node=None, limit: int = MOVE_LIMIT,
                    fmt: str = DEFAULT_FORMAT, bucket: str = DEFAULT_BUCKET, as_of=AS_OF,
-                   storage_root: str | None = None, delete: bool = False, dry_run: bool = False,
+                   storage_root: str | None = None, dry_run: bool = False,
                    work: str | None = None) -> DataFrame:
     """Move legacy-layout files to the current layout and record the moves in the ledger.
 
@@ -97,11 +99,11 @@ def migrate_layout(spark: SparkSession, root: str, day=None, node=None, limit: i
     if dry_run:
         return plan.withColumn("outcome", F.lit(None).cast("string")).drop("position")
     if storage_root:
-        outcomes = moves_by_copy(plan, storage_root, fmt, delete)
+        outcomes = moves_by_copy(plan, storage_root, fmt)
     else:
         outcomes = moves_from_listing(plan, t.archive_objects, fmt, bucket)
-    path = f"{work}/moves"
-    outcomes.write.mode("overwrite").parquet(path)
+    path = f"{work}/moves/{uuid.uuid4().hex}"
+    outcomes.write.parquet(path)
     outcomes = spark.read.parquet(path)
     store.commit(record_moves(ledger, outcomes, as_of))
     return outcomes.select(*KEY, "old_key", "new_key", "outcome")
@@ -112,7 +114,8 @@ def audit_archive(spark: SparkSession, root: str, day=None, node=None, limit: in
     """Check candidate files against the listing, record the result, emit a repair list.
 
     ok and not_public: checked_on = as_of, has_error cleared. missing: has_error set and
-    NoSuchKey merged into metadata. The not_public keys are written to ``{work}/repair``.
+    NoSuchKey merged into metadata. The not_public keys are written to ``{work}/repair/{run}``, one new
+    folder per run.
     """
     utc_session(spark)
     t = SourceTables(spark, root)
@@ -121,10 +124,11 @@ def audit_archive(spark: SparkSession, root: str, day=None, node=None, limit: in
     ledger = store.current(t.export_logs)
     candidates = storage.positioned(storage.check_candidates(ledger, as_of, day, node), limit, "key")
     audited = storage.classify_keys(candidates, t.archive_objects).select(*KEY, "key", "object_key", "status")
-    audited.write.mode("overwrite").parquet(f"{work}/audit")
-    audited = spark.read.parquet(f"{work}/audit")
-    audited.filter(F.col("status") == "not_public").select("object_key").write.mode("overwrite").option(
-        "header", True).csv(f"{work}/repair")
+    run = uuid.uuid4().hex
+    audited.write.parquet(f"{work}/audit/{run}")
+    audited = spark.read.parquet(f"{work}/audit/{run}")
+    audited.filter(F.col("status") == "not_public").select("object_key").write.option(
+        "header", True).csv(f"{work}/repair/{run}")
     found = audited.filter(F.col("status") != "missing")
     missing = audited.filter(F.col("status") == "missing")
     store.commit(L.mark_audit_missing(L.mark_checked(ledger, found, as_of), missing, as_of))

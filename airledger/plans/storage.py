@@ -65,11 +65,12 @@ def storage_footprint(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backup_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The dump-file catalogue, written as CSV with a header and read back from there."""
+    """The dump-file catalogue, written as CSV with a header to the new folder ``out`` and read
+    back from there."""
     t = SourceTables(spark, root)
     target = out or new_run_dir(spark, "backup_catalog")
     catalog = storage.backup_catalog(t.archive_objects)
-    catalog.write.mode("overwrite").option("header", True).csv(target)
+    catalog.write.option("header", True).csv(target)
     return spark.read.schema(catalog.schema).option("header", True).csv(target)
 
 

@@ -3,13 +3,12 @@
 A plan DataFrame (``old_path``, ``new_path`` plus any key columns) goes through
 ``mapInArrow``; each task copies its rows with a pyarrow file system and returns one outcome
 per row. Same path: nothing to copy. Source gone but target present: success (a rerun of a
-move that already happened). The source is kept unless ``delete`` is set.
+move that already happened). The source is always kept: the library does not remove files
+it did not write, so retiring the old keys is left to the bucket's own lifecycle rules.
 """
 
 from __future__ import annotations
 
-import functools
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -26,7 +25,7 @@ def _fs_for(path: str):
     return pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
 
 
-def _copy_one(old: str, new: str, delete: bool) -> tuple[str, str | None]:
+def _copy_one(old: str, new: str) -> tuple[str, str | None]:
     from pyarrow import fs as pafs
 
     if old == new:
@@ -45,18 +44,16 @@ def _copy_one(old: str, new: str, delete: bool) -> tuple[str, str | None]:
         with src_fs.open_input_stream(src, compression=None) as r, dst_fs.open_output_stream(dst, compression=None) as w:
             while chunk := r.read(1 << 20):
                 w.write(chunk)
-    if delete:
-        src_fs.delete_file(src)
     return "moved", None
 
 
-def _copy_partition(batches, delete: bool):
+def _copy_partition(batches):
     for batch in batches:
         table = pa.Table.from_batches([batch])
         outcomes, messages = [], []
         for old, new in zip(table.column("old_path").to_pylist(), table.column("new_path").to_pylist()):
             try:
-                outcome, message = _copy_one(old, new, delete)
+                outcome, message = _copy_one(old, new)
             except Exception as exc:
                 outcome, message = type(exc).__name__, str(exc)
             outcomes.append(outcome)
@@ -66,7 +63,7 @@ def _copy_partition(batches, delete: bool):
         yield from table.to_batches()
 
 
-def copy_files(plan: DataFrame, delete: bool = False) -> DataFrame:
+def copy_files(plan: DataFrame) -> DataFrame:
     """Copy ``old_path`` to ``new_path`` for every plan row; lazy, one outcome per row."""
     schema = T.StructType(plan.schema.fields + OUTCOME_FIELDS)
-    return plan.mapInArrow(functools.partial(_copy_partition, delete=delete), schema)
+    return plan.mapInArrow(_copy_partition, schema)

@@ -29,8 +29,8 @@ class LedgerStore:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf), jvm
 
-    def snapshots(self) -> list[int]:
-        """Numbers of the complete snapshots, oldest first."""
+    def snapshots(self, complete: bool = True) -> list[int]:
+        """Numbers of the complete snapshots (or of all snapshot folders), oldest first."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         if not fs.exists(root):
@@ -38,7 +38,7 @@ class LedgerStore:
         found = []
         for status in fs.listStatus(root):
             m = _SNAPSHOT.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if m and (not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
                 found.append(int(m.group(1)))
         return sorted(found)
 
@@ -55,8 +55,12 @@ class LedgerStore:
         return latest if latest is not None else initial.select(*LEDGER_COLUMNS)
 
     def commit(self, ledger: DataFrame) -> DataFrame:
-        """Write ``ledger`` as the next snapshot and return it read back from storage."""
-        found = self.snapshots()
+        """Write ``ledger`` as the next snapshot and return it read back from storage.
+
+        The number follows every snapshot folder, complete or not, so a folder left by a
+        write that died is skipped rather than overwritten.
+        """
+        found = self.snapshots(complete=False)
         target = self._dir((found[-1] if found else 0) + 1)
         ledger.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(target)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(target)

@@ -3,8 +3,9 @@
 Readings arrive as a stream (any streaming DataFrame with the ``measurements`` columns).
 Every micro-batch goes through ``foreachBatch``:
 
-1. its rows are landed in ``{work}/landed/epoch=N`` (overwritten when an epoch is replayed
-   after a restart, so input is neither lost nor counted twice);
+1. its rows are landed in ``{work}/landed/epoch=N``, written to a hidden attempt folder and
+   renamed into place; an epoch replayed after a restart finds its folder and lands nothing
+   again, so input is neither lost nor counted twice;
 2. the location-days it touches are marked modified in a new ledger snapshot, stamped with
    the batch's processing instant, which is later than any earlier export, so a late
    reading always reopens its day; no watermark is used and no row is dropped;
@@ -35,6 +36,7 @@ from airledger.operators import records as R
 from airledger.operators import rollup
 from airledger.plans.export import Publisher
 from airledger.session import utc_session
+from airledger.sinks import folders
 from airledger.sinks.ledger_store import LedgerStore
 from airledger.sources.tables import SCHEMAS, SourceTables
 
@@ -54,9 +56,11 @@ class LandedTables:
     def landed_path(self) -> str:
         return self._landed
 
-    def land(self, batch: DataFrame, epoch: int) -> None:
+    def land(self, batch: DataFrame, epoch: int) -> bool:
+        """Land one epoch's rows; False when that epoch was landed before."""
         cols = SCHEMAS["measurements"].fieldNames()
-        batch.select(*cols).write.mode("overwrite").parquet(f"{self._landed}/epoch={epoch}")
+        return folders.write_once(self._tables.spark, lambda path: batch.select(*cols).write.parquet(path),
+                                  f"{self._landed}/epoch={epoch}")
 
     def __getattr__(self, name: str):
         if name == "measurements":
@@ -164,7 +168,8 @@ def stream_hourly_rollup(spark: SparkSession, readings: DataFrame, tables: Sourc
 def stream_access_report(spark: SparkSession, lines: DataFrame, work: str,
                          trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start two queries: parsed request rows appended to ``{work}/requests``, and the
-    frequency table kept by a stateful aggregation and rewritten to ``{work}/counts``."""
+    frequency table kept by a stateful aggregation, each epoch's full table written once to
+    ``{work}/counts/epoch=N`` (read the newest with ``read_access_counts``)."""
     utc_session(spark)
     base = work.rstrip("/")
     requests = A.parse_access_log(lines).select(*A.FIELDS, "log", "line_no")
@@ -173,13 +178,21 @@ def stream_access_report(spark: SparkSession, lines: DataFrame, work: str,
               .option("checkpointLocation", f"{base}/checkpoint-requests").trigger(**trig).start())
 
     def write_counts(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/counts")
+        folders.write_once(spark, lambda path: batch.write.parquet(path), f"{base}/counts/epoch={epoch:09d}")
 
     counts = (A.access_counts(requests).writeStream.outputMode("complete").foreachBatch(write_counts)
               .option("checkpointLocation", f"{base}/checkpoint-counts").trigger(**trig).start())
     return append, counts
 
 
+def read_access_counts(spark: SparkSession, work: str) -> DataFrame:
+    """The frequency table of the newest epoch written by ``stream_access_report``."""
+    epochs = sorted(folders.glob_names(spark, f"{work.rstrip('/')}/counts/epoch=*"))
+    if not epochs:
+        return spark.createDataFrame([], "field string, value string, n bigint")
+    return spark.read.parquet(epochs[-1]).select("field", "value", "n")
+
+
 def published_days(ledger: DataFrame, since: dt.datetime) -> DataFrame:
     """Location-days with records exported at or after ``since``."""
     return ledger.filter((F.col("exported_on") >= lt.instant_lit(since)) & (F.col("records") > 0)).select(

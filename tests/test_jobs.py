@@ -115,3 +115,27 @@ def test_rollup_replaces_only_given_hours(spark, root, scratch):
     nan_hour = [r for r in rollup.read_rollup(spark, table).collect()
                 if r.sensors_id == 1002 and r.hour == dt.datetime(2024, 3, 10, 12)][0]
     assert (nan_hour.readings, nan_hour.value_count, nan_hour.min_value) == (1, 0, None)
+
+
+def test_rollup_refresh_keeps_older_versions(spark, root, scratch):
+    t = SourceTables(spark, root)
+    table = f"{scratch}/rollup"
+    rollup.refresh_hourly_rollup(spark, t.measurements, table)
+    days = sorted(os.listdir(table))
+    first = {d: sorted(os.listdir(f"{table}/{d}")) for d in days if d.startswith("day_key=")}
+    assert first and all(v == ["v=000001"] for v in first.values())
+    rollup.refresh_hourly_rollup(spark, t.measurements, table, [dt.datetime(2024, 3, 10, 5)])
+    second = {d: sorted(os.listdir(f"{table}/{d}")) for d in first}
+    assert second["day_key=20240310"] == ["v=000001", "v=000002"]
+    assert all(v == ["v=000001"] for d, v in second.items() if d != "day_key=20240310")
+    assert not [n for n in os.listdir(table) if n.startswith("_")]  # the run's staging is gone
+
+
+def test_replayed_epoch_lands_once(spark, root, scratch):
+    from airledger.streaming.jobs import LandedTables
+
+    t = SourceTables(spark, root)
+    landed = LandedTables(t, f"{scratch}/work")
+    assert landed.land(t.measurements, 0)
+    assert not landed.land(t.measurements, 0)
+    assert landed.measurements.count() == t.measurements.count()
