@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions import localtime as lt
@@ -211,6 +211,44 @@ def location_day_sizes(spark: SparkSession, t) -> DataFrame:
                                       dimension_from(spark, t).select("sensors_id", "sensor_nodes_id", "tz")))
 
 
+HOUR_MICROS = 3_600_000_000
+
+
+def _elapsed_hours(later: Column, earlier: Column) -> Column:
+    """Whole hours from ``earlier`` to ``later``, rounded up."""
+    return F.floor((F.unix_micros(later) - F.unix_micros(earlier) + F.lit(HOUR_MICROS - 1)) / F.lit(HOUR_MICROS))
+
+
+def day_coverage(located: DataFrame) -> DataFrame:
+    """How many hours of each location-day hold at least one reading.
+
+    A reading falls in hour k = ceil((reading - local midnight) / 1 hour) of its local day,
+    so hours are counted as elapsed time: the repeated hour of an autumn clock change
+    counts twice and the skipped spring hour not at all. ``hours_in_day`` is 23, 24 or 25.
+    The distinct counts are combined map-side, so a site-day with most of the readings
+    still shuffles at most one row per hour and per sensor from each task.
+    """
+    start = lt.day_start_utc(F.col("day"), F.col("tz"))
+    hour = _elapsed_hours(F.col("datetime"), start)
+    counted = located.groupBy("sensor_nodes_id", "day", "tz").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.countDistinct("sensors_id").alias("sensors"),
+        F.countDistinct(hour).alias("hours_covered"),
+    )
+    hours_in_day = _elapsed_hours(lt.day_end_utc(F.col("day"), F.col("tz")), start)
+    return counted.select(
+        "sensor_nodes_id", "day", "records", "sensors", "hours_covered",
+        hours_in_day.cast("int").alias("hours_in_day"),
+        (F.col("hours_covered") / hours_in_day).alias("coverage"),
+    )
+
+
+def location_day_coverage(spark: SparkSession, t) -> DataFrame:
+    """Hours with readings per location and local day, against the hours the day has."""
+    return day_coverage(located_readings(t.measurements.select("sensors_id", "datetime"),
+                                         dimension_from(spark, t).select("sensors_id", "sensor_nodes_id", "tz")))
+
+
 def location_days(spark: SparkSession, t, readings: DataFrame | None = None) -> DataFrame:
     """``sensor_nodes_id, day, records, latest_added`` for every location-day with readings."""
     readings = t.measurements if readings is None else readings

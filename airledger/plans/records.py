@@ -31,6 +31,11 @@ def enriched_measurements(spark: SparkSession, root: str, sensor_nodes_id: int =
     return records.enriched_measurements(spark, SourceTables(spark, root), sensor_nodes_id, day)
 
 
+def location_day_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Completeness of each published daily file: local hours that hold readings, of 23, 24 or 25."""
+    return records.location_day_coverage(spark, SourceTables(spark, root))
+
+
 def location_day_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Records, sensors and first and last reading per location-day."""
     return records.location_day_sizes(spark, SourceTables(spark, root))

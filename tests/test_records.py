@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.plans import records
 from tests import tiny
@@ -72,3 +73,56 @@ def test_utc_day(spark, root):
     rows = records.utc_day_readings(spark, root, dt.date(2024, 3, 10)).collect()
     assert all(dt.datetime(2024, 3, 10) < r.datetime <= dt.datetime(2024, 3, 11) for r in rows)
     assert len(rows) == 10
+
+
+def _brute_coverage(readings):
+    """Per (site, local day): records, sensors, distinct elapsed hours, hours in the day."""
+    import math
+    from zoneinfo import ZoneInfo
+
+    utc = dt.timezone.utc
+    groups = {}
+    for site, tz, sensor, ts in readings:
+        zone = ZoneInfo(tz)
+        stamp = ts.replace(tzinfo=utc)
+        day = (stamp - dt.timedelta(microseconds=1)).astimezone(zone).date()
+        start = dt.datetime.combine(day, dt.time(), zone).astimezone(utc)
+        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), zone).astimezone(utc)
+        hour = math.ceil((stamp - start) / dt.timedelta(hours=1))
+        g = groups.setdefault((site, day), {"n": 0, "sensors": set(), "hours": set(),
+                                            "in_day": math.ceil((end - start) / dt.timedelta(hours=1))})
+        g["n"] += 1
+        g["sensors"].add(sensor)
+        g["hours"].add(hour)
+    return {k: (g["n"], len(g["sensors"]), len(g["hours"]), g["in_day"]) for k, g in groups.items()}
+
+
+def test_day_coverage_matches_brute_force(spark):
+    from airledger.functions import localtime as lt
+    from airledger.operators.records import day_coverage
+
+    T = dt.datetime
+    readings = [
+        # New York: 2024-03-10 has 23 hours, 2024-11-03 has 25 (01:00-02:00 local twice).
+        (1, "America/New_York", 11, T(2024, 3, 10, 5, 0)),   # local midnight: belongs to 03-09
+        (1, "America/New_York", 11, T(2024, 3, 10, 5, 0, 0, 1)),
+        (1, "America/New_York", 11, T(2024, 3, 10, 7, 30)),
+        (1, "America/New_York", 12, T(2024, 3, 10, 7, 30)),  # second sensor, same hour
+        (1, "America/New_York", 12, T(2024, 3, 10, 7, 30)),  # repeated row
+        (1, "America/New_York", 11, T(2024, 3, 11, 4, 0)),   # last instant of 03-10
+        (1, "America/New_York", 11, T(2024, 11, 3, 5, 30)),  # first 01:30 local
+        (1, "America/New_York", 11, T(2024, 11, 3, 6, 30)),  # second 01:30 local
+        (1, "America/New_York", 11, T(2024, 11, 4, 5, 0)),   # local midnight ending 11-03
+        # Half-hour offset.
+        (2, "Asia/Kolkata", 21, T(2024, 3, 9, 18, 30)),
+        (2, "Asia/Kolkata", 21, T(2024, 3, 9, 18, 45)),
+        (2, "Asia/Kolkata", 21, T(2024, 3, 10, 18, 29, 59)),
+    ]
+    df = spark.createDataFrame(readings, "sensor_nodes_id long, tz string, sensors_id long, datetime timestamp")
+    located = df.withColumn("day", lt.reading_day(F.col("datetime"), F.col("tz")))
+    got = {(r.sensor_nodes_id, r.day): (r.records, r.sensors, r.hours_covered, r.hours_in_day)
+           for r in day_coverage(located).collect()}
+    want = _brute_coverage(readings)
+    assert got == want
+    assert got[(1, dt.date(2024, 3, 10))][3] == 23 and got[(1, dt.date(2024, 11, 3))][3] == 25
+    assert got[(1, dt.date(2024, 11, 3))][2] == 3
