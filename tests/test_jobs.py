@@ -139,3 +139,22 @@ def test_replayed_epoch_lands_once(spark, root, scratch):
     assert landed.land(t.measurements, 0)
     assert not landed.land(t.measurements, 0)
     assert landed.measurements.count() == t.measurements.count()
+
+
+def test_dump_keeps_existing_days_and_cleans_its_staging(spark, root, scratch):
+    from airledger.plans import dump
+
+    out = f"{scratch}/dumps"
+    first = dump.write_days(spark, SourceTables(spark, root).measurements, dt.date(2024, 3, 9),
+                            dt.date(2024, 3, 11), out)
+    before = {p: sorted(os.listdir(p)) for p in first}
+    stamps = {p: [os.path.getmtime(os.path.join(p, n)) for n in names] for p, names in before.items()}
+    again = dump.write_days(spark, SourceTables(spark, root).measurements, dt.date(2024, 3, 10),
+                            dt.date(2024, 3, 12), out)
+    assert again[:2] == first[1:]
+    for p in first:
+        assert sorted(os.listdir(p)) == before[p]
+        assert [os.path.getmtime(os.path.join(p, n)) for n in before[p]] == stamps[p]
+    assert not [n for n in os.listdir(out) if n.startswith("_")]
+    rows = dump.read_dumps(spark, again).count()
+    assert rows == dump.read_dumps(spark, [again[-1]]).count() + dump.read_dumps(spark, again[:2]).count()
