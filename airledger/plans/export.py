@@ -256,11 +256,8 @@ def location_day_file_bytes(spark: SparkSession, root: str, out: str | None = No
     """Bytes of every location-day file written in each published format."""
     t = SourceTables(spark, root)
     target = (out or new_run_dir(spark, "file_bytes")).rstrip("/")
-    manifests = []
-    for fmt in FORMATS:
-        pub = Publisher(spark, t, fmt=fmt, root=f"{target}/files", work=f"{target}/{fmt}")
-        wanted = R.location_days(spark, t).select(*KEY)
-        rows = pub.records_for(wanted)
-        manifests.append(pub._persist(write_location_days(rows, fmt, pub.root, pub.key_root), "manifests"))
-    union = manifests[0].unionByName(manifests[1]).unionByName(manifests[2])
-    return union.select(*KEY, "format", "key", "records", "bytes")
+    pub = Publisher(spark, t, root=f"{target}/files", work=f"{target}/work")
+    rows = pub.records_for(R.location_days(spark, t).select(*KEY))
+    # One scan and one shuffle write every format of each day.
+    manifest = pub._persist(write_location_days(rows, FORMATS, pub.root, pub.key_root), "manifests")
+    return manifest.select(*KEY, "format", "key", "records", "bytes")

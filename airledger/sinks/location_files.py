@@ -21,6 +21,7 @@ import gzip
 import io
 import time
 import uuid
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -146,43 +147,43 @@ def _error_fields(exc: BaseException) -> tuple[str, str]:
     return str(code), str(exc)
 
 
-def _write_partition(batches, fmt: str, root: str, key_root: str):
+def _write_partition(batches, fmts: tuple[str, ...], root: str, key_root: str):
+    """Write every (node, day) run of the sorted batches once per format in ``fmts``."""
     filesystem, base, atomic = _resolve(root)
     out = {f.name: [] for f in MANIFEST_SCHEMA.fields}
     current = None  # (node, day)
-    writer = None
-    failed = None
+    writers: dict = {}
+    failed: dict = {}
     started = 0.0
 
     def finish():
-        nonlocal writer, failed
         node, day = current
-        rel = _relative_key(node, day, fmt)
-        size = None
-        records = None
-        error = message = None
-        if failed is None:
-            try:
-                size = writer.close()
-                records = writer.rows
-            except Exception as exc:
-                error, message = _error_fields(exc)
-                writer.abort()
-        else:
-            error, message = failed
-            if writer is not None:
-                writer.abort()
-        out["sensor_nodes_id"].append(node)
-        out["day"].append(day)
-        out["key"].append(None if error else f"{key_root}/{rel}")
-        out["format"].append(fmt)
-        out["records"].append(records)
-        out["bytes"].append(size)
-        out["write_ms"].append(int(round((time.time() - started) * 1000)))
-        out["error"].append(error)
-        out["message"].append(message)
-        writer = None
-        failed = None
+        elapsed = int(round((time.time() - started) * 1000))
+        for fmt in fmts:
+            writer = writers.get(fmt)
+            size = records = error = message = None
+            if fmt not in failed:
+                try:
+                    size = writer.close()
+                    records = writer.rows
+                except Exception as exc:
+                    error, message = _error_fields(exc)
+                    writer.abort()
+            else:
+                error, message = failed[fmt]
+                if writer is not None:
+                    writer.abort()
+            out["sensor_nodes_id"].append(node)
+            out["day"].append(day)
+            out["key"].append(None if error else f"{key_root}/{_relative_key(node, day, fmt)}")
+            out["format"].append(fmt)
+            out["records"].append(records)
+            out["bytes"].append(size)
+            out["write_ms"].append(elapsed)
+            out["error"].append(error)
+            out["message"].append(message)
+        writers.clear()
+        failed.clear()
 
     for batch in batches:
         if batch.num_rows == 0:
@@ -201,16 +202,19 @@ def _write_partition(batches, fmt: str, root: str, key_root: str):
                     finish()
                 current = key
                 started = time.time()
-                try:
-                    writer = _FileWriter(filesystem, f"{base}/{_relative_key(key[0], key[1], fmt)}", fmt, atomic)
-                except Exception as exc:
-                    failed = _error_fields(exc)
-                    writer = None
-            if failed is None:
-                try:
-                    writer.write(pa.Table.from_batches([batch.slice(start, end - start)]))
-                except Exception as exc:
-                    failed = _error_fields(exc)
+                for fmt in fmts:
+                    try:
+                        writers[fmt] = _FileWriter(filesystem, f"{base}/{_relative_key(key[0], key[1], fmt)}",
+                                                   fmt, atomic)
+                    except Exception as exc:
+                        failed[fmt] = _error_fields(exc)
+            piece = pa.Table.from_batches([batch.slice(start, end - start)])
+            for fmt in fmts:
+                if fmt not in failed:
+                    try:
+                        writers[fmt].write(piece)
+                    except Exception as exc:
+                        failed[fmt] = _error_fields(exc)
             start = end
     if current is not None:
         finish()
@@ -226,16 +230,19 @@ def _relative_key(node: int, day, fmt: str) -> str:
             f"location-{node}-{day:%Y%m%d}.{fmt}")
 
 
-def write_location_days(records: DataFrame, fmt: str, root: str, key_root: str | None = None,
+def write_location_days(records: DataFrame, fmt: str | Sequence[str], root: str, key_root: str | None = None,
                         partitions: int | None = None) -> DataFrame:
     """Write one file per (sensor_nodes_id, day) of ``records`` under ``root``; lazy manifest.
 
     ``records`` carries ``sensor_nodes_id``, ``day``, the nine published columns and the
-    reading instant ``datetime_utc`` used for ordering. ``key_root`` is the URI prefix
-    recorded in the manifest (defaults to ``root``). Nothing is written until the manifest
-    is computed, and computing it twice writes twice, so persist it once.
+    reading instant ``datetime_utc`` used for ordering. ``fmt`` is one format or several;
+    several are written from the same shuffle, one manifest row per file. ``key_root`` is
+    the URI prefix recorded in the manifest (defaults to ``root``). Nothing is written until
+    the manifest is computed, and computing it twice writes twice, so persist it once.
     """
-    K.check_format(fmt)
+    fmts = (fmt,) if isinstance(fmt, str) else tuple(fmt)
+    for one in fmts:
+        K.check_format(one)
     key_root = (key_root or root).rstrip("/")
     cols = ["sensor_nodes_id", "day", *EXPORT_COLUMNS, F.col("datetime_utc").alias(_SORT_TS)]
     rows = records.select(*cols)
@@ -244,7 +251,7 @@ def write_location_days(records: DataFrame, fmt: str, root: str, key_root: str |
     ordered = rows.sortWithinPartitions(
         "sensor_nodes_id", "day", "sensors_id", _SORT_TS, "value", "lat", "lon", "location", "parameter", "units"
     ).drop(_SORT_TS)
-    fn = functools.partial(_write_partition, fmt=fmt, root=root, key_root=key_root)
+    fn = functools.partial(_write_partition, fmts=fmts, root=root, key_root=key_root)
     return ordered.mapInArrow(fn, MANIFEST_SCHEMA)
 
 

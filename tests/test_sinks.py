@@ -67,3 +67,28 @@ def test_unwritable_target_is_reported(spark, scratch):
     open(blocker, "w").close()  # a file where the records folder should go
     manifest = write_location_days(_records(spark), "csv", scratch).collect()
     assert all(m.error is not None and m.key is None and m.records is None for m in manifest)
+
+
+def test_several_formats_from_one_pass(spark, scratch):
+    from airledger.sinks.location_files import decode, file_bytes, write_location_days
+
+    T = dt.datetime
+    rows = spark.createDataFrame(
+        [(7, dt.date(2024, 3, 10), 7, 70, "site", "2024-03-10T01:00:00-05:00", 1.0, 2.0, "pm25", "ug/m3", 3.5,
+          T(2024, 3, 10, 6)),
+         (7, dt.date(2024, 3, 10), 7, 70, "site", "2024-03-10T02:00:00-05:00", 1.0, 2.0, "pm25", "ug/m3",
+          float("nan"), T(2024, 3, 10, 7)),
+         (8, dt.date(2024, 3, 11), 8, 80, "other", "2024-03-11T00:00:00Z", None, None, "o3", "ppm", None,
+          T(2024, 3, 11))],
+        "sensor_nodes_id long, day date, location_id long, sensors_id long, location string, datetime string, "
+        "lat double, lon double, parameter string, units string, value double, datetime_utc timestamp")
+    both = {(r.sensor_nodes_id, r.format): r for r in
+            write_location_days(rows, ["csv", "parquet"], f"{scratch}/both").collect()}
+    assert sorted(both) == [(7, "csv"), (7, "parquet"), (8, "csv"), (8, "parquet")]
+    for fmt in ("csv", "parquet"):
+        alone = {r.sensor_nodes_id: r for r in write_location_days(rows, fmt, f"{scratch}/{fmt}").collect()}
+        for node, r in alone.items():
+            pair = both[(node, fmt)]
+            assert (pair.records, pair.bytes, pair.error) == (r.records, r.bytes, None)
+            assert file_bytes(pair.key) == file_bytes(r.key)
+    assert len(decode(file_bytes(both[(7, "csv")].key), "csv")) == 2
