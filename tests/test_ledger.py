@@ -88,3 +88,19 @@ def test_positions_without_limit_match_a_sort(spark):
     assert [p for _, _, p in got] == list(range(1, 5001))
     limited = with_position(df, ["g", "k"], 10).collect()
     assert sorted(r.position for r in limited) == list(range(1, 11))
+
+
+def test_store_skips_a_snapshot_left_by_a_failed_write(spark, t, scratch):
+    import os
+
+    from airledger.sinks.ledger_store import LedgerStore
+
+    store = LedgerStore(spark, f"{scratch}/ledger")
+    first = store.commit(t.export_logs)
+    os.makedirs(f"{scratch}/ledger/snapshot-000002")  # a write that died before its _SUCCESS marker
+    assert store.snapshots() == [1]
+    assert store.latest().count() == first.count()
+    store.commit(t.export_logs.limit(1))
+    assert store.snapshots() == [1, 3]
+    assert store.latest().count() == 1
+    assert os.listdir(f"{scratch}/ledger/snapshot-000002") == []
