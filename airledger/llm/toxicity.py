@@ -71,7 +71,7 @@ class FactorizationMachine:
         seen_w, seen_v, rate, decay = np.full(BUCKETS, 1e-2), np.full((BUCKETS, FACTORS), 1e-2), 0.1, 1e-4
         for _ in range(rounds):
             for rows in np.array_split(rng.permutation(len(terms)), max(1, len(terms) // 256)):
-                sizes = np.array([len(terms[r]) for r in rows])
+                sizes = np.array([len(terms[r]) for r in rows], int)
                 at = np.concatenate([np.zeros(0, np.int32), *(terms[r] for r in rows)])
                 row = np.repeat(np.arange(len(rows)), sizes)
                 sums = np.zeros((len(rows), FACTORS))
