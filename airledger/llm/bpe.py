@@ -1,18 +1,21 @@
 """Byte-level BPE tokens of texts, and texts from tokens, after a published merge list.
 
-A word's parts lie in one array, with the rank of each neighbouring pair beside it. The
-lowest rank is merged by deleting the boundary inside it, then the ranks left and right of it
-are looked up anew. Scanning a short array is faster than keeping a queue; words beyond
+A word's parts lie in one array, with the rank of each neighbouring pair beside it. The pair of
+the lowest rank is merged by deleting the boundary inside it, then the ranks left and right of
+it are looked up anew. Scanning a short array is faster than keeping a queue; words beyond
 ``LONG`` bytes, where scanning would take quadratic time, use a queue with the same order.
 """
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from airledger.llm.texts import SPACES, map_texts
 
 LONG = 200
-_CACHED = 200_000
+_CACHED = 600_000
 #: White space and what follows it. No token crosses from a letter to white space, so these encode on their own.
 _CHUNKS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 _NONE = 1 << 40
@@ -41,22 +44,33 @@ class Vocabulary:
     """The tokens, merges and special tokens of a ``tokenizers`` JSON file with a byte-level BPE model."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
+        with open(path, "rb") as f:
+            content = f.read()
+        self.digest, spec = hashlib.sha256(content).hexdigest(), json.loads(content)
         letters = _byte_letters()
         raw = lambda token: bytes(letters[c] for c in token)
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
-        self.ids = {raw(t): i for t, i in spec["model"]["vocab"].items()}
-        self.ranks = {(raw(a), raw(b)): k for k, (a, b) in enumerate(merges)}
+        ids = spec["model"]["vocab"]
+        self.tokens = {i: raw(t) for t, i in ids.items()}
+        self.ranks = {ids[a] << 32 | ids[b]: k for k, (a, b) in enumerate(merges)}
+        self.merged = [ids[a + b] for a, b in merges]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Vocabulary) and self.digest == other.digest
+
+    def __hash__(self) -> int:
+        return hash(self.digest)
+
 
 class BytePairTokenizer:
     """Encodes and decodes single texts; keeps the tokens of words it has met."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.ranks, self.ids, self.special = vocabulary.ranks, vocabulary.ids, vocabulary.special
-        tokens = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        self.ranks, self.merged, self.special = vocabulary.ranks, vocabulary.merged, vocabulary.special
+        single = {t: i for i, t in vocabulary.tokens.items() if len(t) == 1}
+        self._letters = [single.get(bytes([b])) for b in range(256)]
+        tokens = vocabulary.tokens | {i: t.encode() for t, i in self.special.items()}
         table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self._sizes = np.array([len(t) for t in table])
         self._starts = np.cumsum(self._sizes) - self._sizes
@@ -64,6 +78,7 @@ class BytePairTokenizer:
         self._words = regex.compile(_SPLIT)
         longest_first = sorted(self.special, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})") if longest_first else None
+        self._chunks: dict[str, bytes] = {}
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -87,61 +102,69 @@ class BytePairTokenizer:
         return self._bytes[at].tobytes().decode("utf-8", "replace")
 
     def _encode_words(self, text: str) -> bytes:
-        known, out = self._known, []
-        for chunk in _CHUNKS.findall(text):
-            packed = known.get(chunk)
-            if packed is None:
-                packed = b"".join(self._encode_word(word.encode()) for word in self._words.findall(chunk))
-                if len(chunk) <= LONG:
-                    if len(known) >= _CACHED:
-                        known.clear()
-                    known[chunk] = packed
-            out.append(packed)
-        return b"".join(out)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        cuts = self._scan(word) if len(word) <= LONG else self._queue(word)
-        return np.array([self.ids[word[a:b]] for a, b in zip(cuts, cuts[1:], strict=False)], "<u4").tobytes()
-
-    def _scan(self, word: bytes) -> list[int]:
-        """Where the tokens of a word begin, and its end."""
-        rank = self.ranks.get
-        cuts = list(range(len(word) + 1))
-        pairs = [rank((word[i : i + 1], word[i + 1 : i + 2]), _NONE) for i in range(len(word) - 1)]
+        return b"".join([self._chunks.get(c) or self._encode_chunk(c) for c in _CHUNKS.findall(text)])
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        words = self._words.findall(chunk)
+        packed = b"".join([self._known.get(w) or self._encode_word(w) for w in words])
+        return _remember(self._chunks, chunk, packed)
+
+    def _encode_word(self, word: str) -> bytes:
+        parts = [self._letters[b] for b in word.encode()]
+        parts = self._scan(parts) if len(parts) <= LONG else self._queue(parts)
+        return _remember(self._known, word, array("I", parts).tobytes())
+
+    def _scan(self, parts: list[int]) -> list[int]:
+        """The ids that a word's bytes merge into. ``pairs[i]`` is the rank of parts i and i + 1."""
+        rank, merged = self.ranks.get, self.merged
+        pairs = [rank(a << 32 | b, _NONE) for a, b in zip(parts, parts[1:], strict=False)]
         while pairs and (low := min(pairs)) != _NONE:
             i = pairs.index(low)
-            del cuts[i + 1], pairs[i]
+            part = parts[i] = merged[low]
+            del parts[i + 1], pairs[i]
             if i < len(pairs):
-                pairs[i] = rank((word[cuts[i] : cuts[i + 1]], word[cuts[i + 1] : cuts[i + 2]]), _NONE)
+                pairs[i] = rank(part << 32 | parts[i + 1], _NONE)
             if i:
-                pairs[i - 1] = rank((word[cuts[i - 1] : cuts[i]], word[cuts[i] : cuts[i + 1]]), _NONE)
-        return cuts
+                pairs[i - 1] = rank(parts[i - 1] << 32 | part, _NONE)
+        return parts
 
-    def _queue(self, word: bytes) -> list[int]:
-        """The same for long words. Parts are linked by their starts; outdated entries are skipped."""
-        n = len(word)
-        after, before = list(range(1, n + 2)), list(range(-1, n))
+    def _queue(self, parts: list[int]) -> list[int]:
+        """The same for long words. Parts keep their places and know their neighbours; outdated entries are skipped."""
+        n = len(parts)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         waiting: list[tuple[int, int, int, int]] = []
 
-        def offer(a: int) -> None:
-            b = after[a]
-            if a >= 0 and b < n and (r := self.ranks.get((word[a:b], word[b : after[b]]))) is not None:
-                heapq.heappush(waiting, (r, a, b, after[b]))
+        def offer(a: int, b: int) -> None:
+            if a >= 0 and b < n and (r := self.ranks.get(parts[a] << 32 | parts[b])) is not None:
+                heapq.heappush(waiting, (r, a, parts[a], parts[b]))
 
         for a in range(n - 1):
-            offer(a)
+            offer(a, a + 1)
         while waiting:
-            _, a, b, end = heapq.heappop(waiting)
-            if after[a] != b or after[b] != end:
+            r, a, left, right = heapq.heappop(waiting)
+            b = after[a]
+            if b >= n or parts[a] != left or parts[b] != right:
                 continue
-            after[a], after[b], before[end] = end, 0, a
-            offer(a)
-            if before[a] >= 0:
-                offer(before[a])
-        cuts = [0]
-        while cuts[-1] < n:
-            cuts.append(after[cuts[-1]])
-        return cuts
+            parts[a], parts[b], after[a] = self.merged[r], -1, after[b]
+            if after[a] < n:
+                before[after[a]] = a
+            offer(before[a], a)
+            offer(a, after[a])
+        return [p for p in parts if p >= 0]
+
+
+def _remember(known: dict[str, bytes], text: str, packed: bytes) -> bytes:
+    if len(text) <= LONG:
+        if len(known) >= _CACHED:
+            known.clear()
+        known[text] = packed
+    return packed
+
+
+@lru_cache(maxsize=1)
+def tokenizer_of(vocabulary: Vocabulary) -> BytePairTokenizer:
+    """The tokenizer, with the words it has met; a Python worker keeps it for its later tasks."""
+    return BytePairTokenizer(vocabulary)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,7 +175,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
     vocabulary = Vocabulary(tokenizer_file)
 
     def make() -> Callable[[str], tuple]:
-        tokenizer = BytePairTokenizer(vocabulary)
+        tokenizer = tokenizer_of(vocabulary)
 
         def both(text: str) -> tuple:
             ids = tokenizer.encode(text)

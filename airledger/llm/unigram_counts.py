@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from math import log
 
 import ahocorasick
@@ -23,7 +24,7 @@ from airledger.llm.texts import SPACES, map_texts
 UNKNOWN_PENALTY = 10.0
 SPACE = "▁"
 _WORDS = re.compile(f"[^{SPACES}]+")
-_CACHED = 300_000
+_CACHED = 1_000_000
 
 
 def read_vocabulary(model_file: str) -> list[tuple[str, float]]:
@@ -47,11 +48,13 @@ def token_counts(
     Texts split at white space, and each word begins with the space mark. Neighbouring unknown
     letters make one token. Null and empty texts have none; repeated rows get a row each.
     """
-    pieces = list(vocabulary)
+    pieces = tuple(map(tuple, vocabulary))
     return map_texts(docs, "n_tokens long, n_unknown long", lambda: _counter(pieces), id_col, text_col)
 
 
-def _counter(pieces: list[tuple[str, float]]) -> Callable[[str], tuple[int, int]]:
+@lru_cache(maxsize=1)
+def _counter(pieces: tuple[tuple[str, float], ...]) -> Callable[[str], tuple[int, int]]:
+    """Counts tokens and unknown ones in a text; a Python worker keeps it, with the words it has met, for its later tasks."""
     matches = ahocorasick.Automaton()
     for piece, score in pieces:
         matches.add_word(piece, (len(piece), score))
