@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.llm.texts import saved
+from airledger.llm.texts import saved, with_ids
 
 #: Bits of a fingerprint that name its run. A run of 10^10 texts then has about 2.5 million remainders.
 QUOTIENT_BITS = 12
@@ -89,10 +89,10 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "exact-copies-rows",
     )
     repeated = repeated_fingerprints(partition_filters(rows.select("fingerprint")))
-    doubtful = saved(rows.join(repeated, "fingerprint").select(F.col("doc_id").alias("id")), "exact-copies-doubtful")
+    doubtful = saved(rows.join(repeated, "fingerprint").select("doc_id"), "exact-copies-doubtful")
 
     equal = (  # grouping by the text itself compares bytes, and merges copies before they are shuffled
-        texts.join(doubtful, texts.doc_id.eqNullSafe(doubtful.id), "left_semi")
+        with_ids(texts, doubtful)
         .withColumn("bare", without_spaces(F.col("text")))
         .groupBy("bare", F.coalesce(F.char_length("text"), F.lit(0)).alias("length"))
         .agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.components import connected_components
-from airledger.llm.texts import map_texts, saved, words
+from airledger.llm.texts import map_texts, saved, with_ids, words
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -177,10 +177,9 @@ def near_copies(
         texts.join(met.select("content").distinct(), "content").select("content", "copies", "bands", "first"),
         "near-copies-candidates",
     )
-    of = F.col(id_col)
     shingles = lambda: (lambda make: lambda text: (xxhash.xxh3_128_digest(s := make(text).tobytes()), s))(_shingler(size))
     sets = map_texts(
-        docs.join(candidates, of.eqNullSafe(F.col("first")), "left_semi"), "content binary, shingles binary", shingles, id_col, text_col
+        with_ids(docs, candidates.select(F.col("first").alias("doc_id")), id_col), "content binary, shingles binary", shingles, id_col, text_col
     )
     sets = saved(candidates.join(sets.drop("doc_id"), "content").dropDuplicates(["content"]), "near-copies-sets")
 

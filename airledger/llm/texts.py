@@ -23,6 +23,7 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 _ROWS = 256
+_BUCKETS = 1 << 20
 _SPACED = bytes(
     c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256)
 )
@@ -63,6 +64,19 @@ def map_texts(
     return docs.select(text_col, F.col(id_col).alias("doc_id"), *keep).mapInArrow(run, schema)
 
 
+def with_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose id is in the column ``doc_id`` of ``ids``; a null id matches a null.
+
+    Texts are long, so few of them should be shuffled. First the numbers of the hash buckets that hold an
+    id are broadcast, ``_BUCKETS`` small rows at most, which leaves out most other texts on the spot.
+    """
+    bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(_BUCKETS)).cast("int")
+    listed = ids.select(F.col("doc_id").alias("listed_id"))
+    held = F.broadcast(listed.select(bucket("listed_id").alias("bucket")).distinct())
+    thinned = docs.join(held, bucket(docs[id_col]) == held.bucket, "left_semi")
+    return thinned.join(listed, thinned[id_col].eqNullSafe(listed.listed_id), "left_semi")
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a table under the shared folder of ``spark.checkpoint.dir`` and read it back.
 
