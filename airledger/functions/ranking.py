@@ -1,9 +1,9 @@
 """1-based positions in a total order without gathering all rows into one task.
 
 ``with_position`` with a limit uses Spark's distributed top-k (each task keeps its best
-``limit`` rows) and numbers only those. Without a limit it range-partitions by the order,
-counts rows per partition, and adds each partition's offset, so no task holds more than its
-share of the data.
+``limit`` rows) and numbers only those. Without a limit it numbers the rows of
+each value of the first order column, such as a day, and adds the number of rows with earlier
+values. Both are exact counts, so positions do not depend on how rows are partitioned.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID = "_position_partition"
+_FIRST = "_position_first"
 _LOCAL = "_position_local"
+_BEFORE = (Window.unboundedPreceding, -1)
 
 
 def _as_columns(order: Sequence[str | Column]) -> list[Column]:
@@ -26,6 +27,7 @@ def with_position(df: DataFrame, order: Sequence[str | Column], limit: int | Non
     """``df`` plus a 1-based ``name`` column by ``order``; only positions <= limit if given.
 
     ``order`` must be a total order (break ties), or positions of tied rows are arbitrary.
+    Without a limit, its first entry must be a column name.
     """
     cols = _as_columns(order)
     if limit is not None:
@@ -35,21 +37,14 @@ def with_position(df: DataFrame, order: Sequence[str | Column], limit: int | Non
         # At most ``limit`` rows reach this window.
         return top.withColumn(name, F.row_number().over(Window.orderBy(*cols)))
 
-    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    local = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_PID).orderBy(*cols))
+    first = order[0]
+    offsets = df.groupBy(F.col(first).alias(_FIRST)).agg(F.count(F.lit(1)).alias("_n")).select(
+        _FIRST, F.coalesce(F.sum("_n").over(Window.orderBy(_FIRST).rowsBetween(*_BEFORE)), F.lit(0)).alias("_offset")
     )
-    # One row per partition: a handful of rows regardless of data size.
-    sizes = local.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select(_PID, "_offset")
+    within = F.row_number().over(Window.partitionBy(first).orderBy(*cols))
     return (
-        local.join(F.broadcast(offsets), _PID)
+        df.withColumn(_LOCAL, within)
+        .join(offsets, F.col(first).eqNullSafe(F.col(_FIRST)))
         .withColumn(name, (F.col("_offset") + F.col(_LOCAL)).cast("int"))
-        .drop(_PID, _LOCAL, "_offset")
+        .drop(_FIRST, _LOCAL, "_offset")
     )

@@ -22,6 +22,15 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return SourceTables(spark, root).access_log_lines
 
 
+# Spark trims written values and shortens instants to milliseconds unless told otherwise.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def parse_access_log(spark: SparkSession, root: str) -> DataFrame:
     """Parsed request rows of every log line that matches."""
     return A.parse_access_log(_lines(spark, root))
@@ -38,9 +47,9 @@ def access_report(spark: SparkSession, root: str, out: str | None = None) -> Dat
     lines = _lines(spark, root)
     target = (out or new_run_dir(spark, "access_report")).rstrip("/")
     requests = A.parse_access_log(lines).select(*A.FIELDS, "log")
-    requests.write.option("header", True).csv(f"{target}/requests")
-    A.access_log_rejects(lines).write.option("header", True).csv(f"{target}/rejects")
-    written = spark.read.schema(requests.schema).option("header", True).csv(f"{target}/requests")
+    requests.write.options(**CSV_OPTIONS).csv(f"{target}/requests")
+    A.access_log_rejects(lines).write.options(**CSV_OPTIONS).csv(f"{target}/rejects")
+    written = spark.read.schema(requests.schema).options(**CSV_OPTIONS).csv(f"{target}/requests")
     return A.access_counts(written)
 
 

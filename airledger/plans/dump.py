@@ -39,13 +39,17 @@ def dump_name(day: dt.date) -> str:
 
 
 def write_day(readings: DataFrame, day, out: str) -> str:
-    """Write the readings of UTC day ``day`` under ``out``; the path of the day's folder."""
+    """Write the readings of UTC day ``day`` under ``out``; the path of the day's folder.
+
+    Raises FileExistsError if the day was dumped there before: that backup may lack later readings.
+    """
     d = lt.as_date(day)
     target = f"{out.rstrip('/')}/{dump_name(d)}"
     from airledger.operators.records import utc_day_readings
 
     rows = utc_day_readings(readings, d)
-    folders.write_once(readings.sparkSession, lambda path: rows.write.options(**CSV_OPTIONS).csv(path), target)
+    if not folders.write_once(readings.sparkSession, lambda path: rows.write.options(**CSV_OPTIONS).csv(path), target):
+        raise FileExistsError(target)
     return target
 
 

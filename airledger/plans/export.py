@@ -138,14 +138,19 @@ class Publisher:
         self.commit(self.record(ledger, outcomes, only_known))
         return outcomes
 
-    def pending(self, ledger: DataFrame, limit: int | None) -> DataFrame:
+    def pending(self, ledger: DataFrame, limit: int | None, done: DataFrame | None = None) -> DataFrame:
         t = self.tables
+        if done is not None:
+            ledger = ledger.join(done, KEY, "left_anti")
         return L.pending_days(self.spark, ledger, t.sensor_nodes, t.timezones, self.as_of, limit, self.complete_at)
 
-    def export_pending(self, limit: int | None = EXPORT_LIMIT) -> DataFrame:
-        """Claim the next pending days (committed first), publish them, record the outcomes."""
+    def export_pending(self, limit: int | None = EXPORT_LIMIT, done: DataFrame | None = None) -> DataFrame:
+        """Claim the next pending days (committed first), publish them, record the outcomes.
+
+        Days listed in ``done`` are passed over.
+        """
         ledger = self.ledger()
-        taken = self._persist(self.pending(ledger, limit).select(*KEY), "claims")
+        taken = self._persist(self.pending(ledger, limit, done).select(*KEY), "claims")
         claimed = self.commit(L.mark_queued(ledger, taken, self.as_of))
         outcomes = self.write(taken)
         self.commit(self.record(claimed, outcomes))
@@ -186,7 +191,7 @@ def export_all(spark: SparkSession, root: str, fmt: str = DEFAULT_FORMAT, out: s
     days = R.location_days(spark, t)
     pub.commit(L.reset_ledger(pub.ledger(), days))
     outcomes = pub.export_pending(limit=None)
-    return outcome_columns(outcomes.join(days.select(*KEY), KEY, "left_semi"))
+    return outcome_columns(outcomes.filter(F.col("has_error") | (F.col("records") > 0)))
 
 
 def export_outdated(spark: SparkSession, root: str, version: int = CURRENT_VERSION, limit: int | None = None,
@@ -201,7 +206,8 @@ def drain_export_backlog(spark: SparkSession, root: str, limit: int = EXPORT_LIM
                          out: str | None = None, work: str | None = None, as_of=AS_OF) -> DataFrame:
     """Repeat limited runs until nothing is pending; ``batch`` is each day's 1-based round.
 
-    Each round commits its claim and its result as ledger snapshots, so a restart with the
+    A day is published in one round only, also if its data changed after ``as_of`` and it
+    therefore stays pending for later runs. Each round commits its claim and its result as ledger snapshots, so a restart with the
     same ``work`` folder continues from the last snapshot.
     """
     pub = Publisher(spark, SourceTables(spark, root), fmt=fmt, root=out, work=work, as_of=as_of)
@@ -209,7 +215,8 @@ def drain_export_backlog(spark: SparkSession, root: str, limit: int = EXPORT_LIM
     done = _finished_rounds(spark, rounds_dir)
     batch = len(done)
     while True:
-        outcomes = pub.export_pending(limit)
+        rounds = [f"{rounds_dir}/round-{b:06d}" for b in range(1, batch + 1)]
+        outcomes = pub.export_pending(limit, spark.read.parquet(*rounds).select(*KEY) if rounds else None)
         if outcomes.limit(1).count() == 0:
             break
         batch += 1

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.defaults import AS_OF, DEFAULT_FORMAT, DEFAULT_ROOT
+from airledger.plans.access import CSV_OPTIONS
 from airledger.operators import ledger as L
 from airledger.operators import records, storage
 from airledger.session import new_run_dir
@@ -70,8 +71,8 @@ def backup_catalog(spark: SparkSession, root: str, out: str | None = None) -> Da
     t = SourceTables(spark, root)
     target = out or new_run_dir(spark, "backup_catalog")
     catalog = storage.backup_catalog(t.archive_objects)
-    catalog.write.option("header", True).csv(target)
-    return spark.read.schema(catalog.schema).option("header", True).csv(target)
+    catalog.write.options(**CSV_OPTIONS).csv(target)
+    return spark.read.schema(catalog.schema).options(**CSV_OPTIONS).csv(target)
 
 
 def bytes_per_record(spark: SparkSession, root: str) -> DataFrame:

@@ -134,6 +134,8 @@ class _FileWriter:
 def _resolve(root: str):
     from pyarrow import fs as pafs
 
+    for scheme in ("s3a://", "s3n://"):  # Hadoop's names for the same store
+        root = root.replace(scheme, "s3://", 1) if root.startswith(scheme) else root
     filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else f"file://{root}")
     atomic = filesystem.type_name in ("local", "hdfs")
     return filesystem, base.rstrip("/"), atomic
