@@ -30,7 +30,7 @@ RECALL = 0.9995
 CHUNK_TEXTS, CHUNK_SHINGLES = 1000, 1_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_KNOWN = 500_000
+_KNOWN = 250_000
 
 
 def choose_bands(similarity: float, recall: float, most_hashes: int = 128) -> tuple[int, int]:
@@ -91,6 +91,21 @@ def _signer(size: int, bands: int, rows: int) -> Callable[[str], tuple]:
     return sign
 
 
+def _set_maker(size: int) -> Callable[[str], tuple]:
+    """A function that gives a text's key and its whole set, with 32 bits for each sequence.
+
+    Half the bits halve what is shuffled. Two sequences that share them, about one pair of
+    texts in ten thousand has such, can only make texts look more alike, so no link is lost.
+    """
+    shingles = _shingler(size)
+
+    def make(text: str) -> tuple:
+        found = shingles(text)
+        return xxhash.xxh3_128_digest(found.tobytes()), np.unique((found >> np.uint64(32)).astype(np.uint32)).tobytes()
+
+    return make
+
+
 def _compare(similarity: float) -> Callable[[pa.Table], pa.Table]:
     """Compares the texts of one group: all pairs in one chunk, or those across two."""
 
@@ -98,7 +113,7 @@ def _compare(similarity: float) -> Callable[[pa.Table], pa.Table]:
         band, own = group["band"][0].as_py(), group["own"].to_numpy()
         keys = np.stack(group["bands"].to_numpy())
         copies = group["copies"].to_numpy()
-        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"].combine_chunks()]
+        sets = [np.frombuffer(s.as_buffer(), np.uint32) for s in group["shingles"].combine_chunks()]
         sizes = np.array([len(s) for s in sets])
         _, codes, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes, kind="stable")]
@@ -177,9 +192,8 @@ def near_copies(
         texts.join(met.select("content").distinct(), "content").select("content", "copies", "bands", "first"),
         "near-copies-candidates",
     )
-    shingles = lambda: (lambda make: lambda text: (xxhash.xxh3_128_digest(s := make(text).tobytes()), s))(_shingler(size))
     sets = map_texts(
-        with_ids(docs, candidates.select(F.col("first").alias("doc_id")), id_col), "content binary, shingles binary", shingles, id_col, text_col
+        with_ids(docs, candidates.select(F.col("first").alias("doc_id")), id_col), "content binary, shingles binary", lambda: _set_maker(size), id_col, text_col
     )
     sets = saved(candidates.join(sets.drop("doc_id"), "content").dropDuplicates(["content"]), "near-copies-sets")
 
