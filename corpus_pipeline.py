@@ -44,7 +44,8 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of words. A document has a row for each time it is used."""
     sized = sized_documents(docs, spark.read.parquet(f"{root}/labels.parquet"))
     copies = mix_sources(sized).filter("copies > 0").select(F.col("doc_id").alias("used"), "copies").dropDuplicates(["used"])
-    used = docs.join(saved(copies, "mix-copies"), F.col("doc_id").eqNullSafe(F.col("used")))
+    copies = saved(copies, "mix-copies").hint("shuffle_hash")  # it grows with the corpus, so it is not broadcast
+    used = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("used")))
     return used.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
