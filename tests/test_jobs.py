@@ -72,6 +72,14 @@ def test_drain_numbers_rounds(spark, root, scratch):
         (dt.date(2024, 3, 10), 10, 1), (dt.date(2024, 3, 10), 20, 2)]
 
 
+def test_drain_ends_when_days_changed_after_the_run(spark, root, scratch):
+    """With an early ``as_of`` the changes lie ahead, so the days stay pending for later runs."""
+    ahead = spark.read.parquet(f"{root}/export_logs.parquet").withColumn("modified_on", F.lit(dt.datetime(2030, 1, 1)))
+    export.Publisher(spark, SourceTables(spark, root), fmt="csv", root=f"{scratch}/out", work=f"{scratch}/work").commit(ahead)
+    got = export.drain_export_backlog(spark, root, limit=1, fmt="csv", out=f"{scratch}/out", work=f"{scratch}/work").collect()
+    assert len({(r.sensor_nodes_id, r.day) for r in got}) == len(got) > 1
+
+
 def test_empty_day_gets_no_file(spark, root, scratch):
     days = spark.createDataFrame([(10, dt.date(2024, 2, 1))], "sensor_nodes_id long, day date")
     got = export.export_location_days(spark, root, days, fmt="parquet", out=f"{scratch}/out").collect()
