@@ -17,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airledger.defaults import SAMPLE_DAY
 from airledger.functions import localtime as lt
@@ -29,8 +30,6 @@ CSV_OPTIONS = {
     "compression": "gzip",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-FIRST_DAY = dt.date(2024, 2, 15)
-LAST_DAY = dt.date(2024, 4, 15)
 
 
 def dump_name(day: dt.date) -> str:
@@ -97,11 +96,26 @@ def dump_day(spark: SparkSession, root: str, day=SAMPLE_DAY, out: str | None = N
     return read_dumps(spark, [target]).drop("dump_day")
 
 
-def dump_all_days(spark: SparkSession, root: str, first=FIRST_DAY, last=LAST_DAY,
-                  out: str | None = None) -> DataFrame:
-    """Back up every UTC day of a range and return the rows read back with their day."""
+def days_of(readings: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """The first and the last UTC day that has readings; None for both if there are none."""
+    day = lambda at: F.to_date(at - F.expr("INTERVAL 1 MICROSECOND"))
+    return tuple(readings.agg(day(F.min("datetime")), day(F.max("datetime"))).first())
+
+
+def dump_all_days(spark: SparkSession, root: str, first=None, last=None, out: str | None = None) -> DataFrame:
+    """Back up every UTC day of a range and return the rows read back with their day.
+
+    Without ``first`` or ``last`` the range begins or ends with the readings.
+    """
     utc_session(spark)
-    paths = write_days(spark, SourceTables(spark, root).measurements, first, last,
-                       out or new_run_dir(spark, "dumps"))
+    readings = SourceTables(spark, root).measurements
+    if first is None or last is None:
+        begin, end = days_of(readings)
+        first, last = first or begin, last or end
+    paths = []
+    if first and last:
+        paths = write_days(spark, readings, first, last, out or new_run_dir(spark, "dumps"))
+    if not paths:
+        return spark.createDataFrame([], T.StructType([T.StructField("dump_day", T.DateType()), *SCHEMAS["measurements"]]))
     rows = read_dumps(spark, paths)
     return rows.select("dump_day", *SCHEMAS["measurements"].fieldNames())

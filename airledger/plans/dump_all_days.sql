@@ -1,4 +1,4 @@
--- Readings of every UTC day 2024-02-15 .. 2024-04-15 with their dump day.
+-- Every reading with its UTC dump day; midnight belongs to the day before.
 SELECT CAST((datetime AT TIME ZONE 'UTC') - INTERVAL 1 MICROSECOND AS DATE) AS dump_day, *
 FROM measurements
-WHERE datetime > TIMESTAMPTZ '2024-02-15 00:00:00+00' AND datetime <= TIMESTAMPTZ '2024-04-16 00:00:00+00'
+WHERE datetime IS NOT NULL

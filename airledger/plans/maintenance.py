@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.defaults import AS_OF, DEFAULT_BUCKET, DEFAULT_FORMAT
@@ -39,18 +39,20 @@ def _source_object(old_key, fmt: str):
     return F.when(obj.endswith("." + fmt), obj).otherwise(F.concat(obj, F.lit("." + fmt)))
 
 
+def _in_bucket(key: Column, bucket: str) -> Column:
+    """Whether a key is in the bucket; one without a bucket is."""
+    return ~key.startswith("s3://") | key.startswith(f"s3://{bucket}/")
+
+
 def moves_from_listing(plan: DataFrame, listing: DataFrame, fmt: str, bucket: str = DEFAULT_BUCKET) -> DataFrame:
     """Outcome of each planned move judged from a listing of the default bucket.
 
     'moved' when the source (extension completed) or already the target is listed;
     keys of other buckets count as absent.
     """
-    def in_bucket(key):
-        return ~key.startswith("s3://") | key.startswith(f"s3://{bucket}/")
-
     listed = listing.select(F.col("key").alias("_k"))
-    src = plan.withColumn("_src", F.when(in_bucket(F.col("old_key")), _source_object(F.col("old_key"), fmt)))
-    src = src.withColumn("_dst", F.when(in_bucket(F.col("new_key")), K.key_object(F.col("new_key"))))
+    src = plan.withColumn("_src", F.when(_in_bucket(F.col("old_key"), bucket), _source_object(F.col("old_key"), fmt)))
+    src = src.withColumn("_dst", F.when(_in_bucket(F.col("new_key"), bucket), K.key_object(F.col("new_key"))))
     a = listed.withColumnRenamed("_k", "_src").withColumn("_src_found", F.lit(True))
     b = listed.withColumnRenamed("_k", "_dst").withColumn("_dst_found", F.lit(True))
     judged = src.join(a, "_src", "left").join(b, "_dst", "left")
@@ -59,15 +61,21 @@ def moves_from_listing(plan: DataFrame, listing: DataFrame, fmt: str, bucket: st
                          F.when(found, "moved").otherwise("NoSuchKey").alias("outcome"))
 
 
-def moves_by_copy(plan: DataFrame, storage_root: str, fmt: str) -> DataFrame:
-    """Copy each planned file under ``storage_root`` (a bucket URI or mounted folder)."""
+def moves_by_copy(plan: DataFrame, storage_root: str, fmt: str, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """Copy each planned file under ``storage_root`` (the URI or mounted folder of ``bucket``).
+
+    Files of other buckets are not there, so they count as absent, even if one has the same name.
+    """
+    own = _in_bucket(F.col("old_key"), bucket) & _in_bucket(F.col("new_key"), bucket)
     base = storage_root.rstrip("/")
-    paths = plan.select(
+    paths = plan.filter(own).select(
         *KEY, "old_key", "new_key", "position",
         F.concat(F.lit(base + "/"), _source_object(F.col("old_key"), fmt)).alias("old_path"),
         F.concat(F.lit(base + "/"), K.key_object(F.col("new_key"))).alias("new_path"),
     )
-    return copy_files(paths).select(*KEY, "old_key", "new_key", "position", "outcome")
+    columns = [*KEY, "old_key", "new_key", "position", "outcome"]
+    absent = plan.filter(~own).withColumn("outcome", F.lit("NoSuchKey"))
+    return copy_files(paths).select(columns).unionByName(absent.select(columns))
 
 
 def record_moves(ledger: DataFrame, outcomes: DataFrame, as_of) -> DataFrame:
@@ -99,7 +107,7 @@ def migrate_layout(spark: SparkSession, root: str, day=None, node=None, limit: i
     if dry_run:
         return plan.withColumn("outcome", F.lit(None).cast("string")).drop("position")
     if storage_root:
-        outcomes = moves_by_copy(plan, storage_root, fmt)
+        outcomes = moves_by_copy(plan, storage_root, fmt, bucket)
     else:
         outcomes = moves_from_listing(plan, t.archive_objects, fmt, bucket)
     path = f"{work}/moves/{uuid.uuid4().hex}"
