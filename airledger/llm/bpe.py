@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from airledger.llm.texts import SPACES, map_texts
 
 LONG = 200
-_CACHED = 300_000
+#: Words kept, a few dozen MB. Python workers outlive their tasks, and so does this.
+_CACHED = 75_000
 #: White space and what follows it. No token crosses from a letter to white space, so these encode on their own.
 _CHUNKS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 _NONE = 1 << 40

@@ -30,7 +30,7 @@ RECALL = 0.9995
 CHUNK_TEXTS, CHUNK_SHINGLES = 1000, 1_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_KNOWN = 250_000
+_KNOWN = 100_000
 
 
 def choose_bands(similarity: float, recall: float, most_hashes: int = 128) -> tuple[int, int]:
