@@ -92,7 +92,7 @@ def learn_parts(vectors: np.ndarray, parts: int, recall: float = RECALL, seed: i
         own = np.arange(start, start + len(block))[:, None] == np.arange(len(vectors))
         d = (vectors**2).sum(1) - 2 * block @ vectors.T
         d[own] = np.inf
-        found.append(np.argpartition(d, DEGREE, axis=1)[:, :DEGREE])
+        found.append(np.argpartition(d, DEGREE, axis=1)[:, :DEGREE].copy())  # a view would keep the whole block
     neighbours = np.concatenate(found)
     classify = PartClassifier(vectors, balanced_parts(neighbours, parts, vectors, rng), parts, rng)
     scores = classify(vectors)
