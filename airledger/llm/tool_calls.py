@@ -1,18 +1,22 @@
 """Link the tool calls of chats to their results, order them, check their arguments and write both as JSON.
 
-Calls and results meet by a join on chat and call id. A call that uses the results of others
+Calls and results meet by chat and call id. Chats may use an id again: a result then belongs to the
+latest turn that called with this id. A call that uses the results of others
 comes one step after the last of them. Arguments are checked against the tool's parameters.
 The JSON is canonical: keys in order, no blanks, the same text for the same content.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.texts import saved
 
-_KEY = ["conv_id", "call_id"]
+_ID = ["conv_id", "call_id"]
+#: One call: its id, the turn that asked, and its place among the calls with this id there.
+_KEY = [*_ID, "asked", "n"]
+_FIRST, _LAST = -(2**63), 2**63 - 1
 
 
 def canonical_json(text: Column) -> Column:
@@ -20,26 +24,54 @@ def canonical_json(text: Column) -> Column:
     return F.to_json(F.try_parse_json(text))
 
 
+def _asked(called: Column, *order: str) -> Column:
+    """The latest turn so far that called with the row's id; the first one if all come later; null if none does."""
+    ids = Window.partitionBy(*_ID)
+    return F.coalesce(F.max(called).over(ids.orderBy(*order)), F.min(called).over(ids))
+
+
+def pair_calls(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """``call`` and ``result``, one of them null if it has no partner, by chat, call id, ``asked`` and ``n``.
+
+    Every row of both tables is in one pair. If a turn calls several times with an id, the n-th call has the n-th result.
+    """
+    needs = F.array_sort(F.coalesce("needs", F.array())).alias("needs")
+    calls = calls.select(*_ID, F.coalesce(F.col("turn").cast("long"), F.lit(_FIRST)).alias("at"), F.struct("turn", "name", "arguments", needs).alias("call"))
+    results = results.select(*_ID, F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("at"), F.struct("turn", "content").alias("result"))
+    rows = calls.unionByName(results, allowMissingColumns=True).dropna(subset=_ID).withColumn("answers", F.col("call").isNull())
+    rows = rows.withColumn("asked", _asked(F.when(~F.col("answers"), F.col("at")), "at", "answers"))
+    alike = Window.partitionBy(*_ID, "asked", "answers").orderBy(F.col("at") < F.col("asked"), "at", "call", "result")
+    return rows.withColumn("n", F.row_number().over(alike)).groupBy(*_KEY).agg(
+        F.first("call", True).alias("call"), F.first("result", True).alias("result")
+    )
+
+
 def order_calls(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``step``: 0, or one more than the latest call that this one needs.
+    """``key`` and ``step``: 0, or one more than the latest call that this one needs.
 
-    Needs that name no call of the same chat are left aside. Calls that need each other in a
+    ``calls`` has the ``key`` of each call and the ids it ``needs``. An id that was used again means the latest turn
+    up to the call's own, and the first call there. Needs that name no call of the same chat are left aside. Calls that need each other in a
     circle, and those that wait for them, have no step. Each round places the calls of one
     step, and its table is saved, so the rounds are as many as the longest chain has calls.
     """
-    known = calls.select(*_KEY)
-    needs = calls.select("conv_id", F.col("call_id").alias("user"), F.explode("needs").alias("call_id")).distinct()
-    waits = saved(needs.join(known, _KEY, "left_semi"), "tool-needs")
-    ready = known.join(waits.select("conv_id", F.col("user").alias("call_id")), _KEY, "left_anti")
-    placed = newest = saved(ready.withColumn("step", F.lit(0)), "tool-steps")
+    known = calls.select("key")
+    needs = calls.select("key.conv_id", F.explode("needs").alias("call_id"), F.col("key.asked").alias("at"), F.col("key").alias("user"))
+    # a call that needs its own id means an earlier turn
+    needs = needs.distinct().withColumn("side", F.when(F.col("call_id") == F.col("user.call_id"), 0).otherwise(2))
+    named = needs.select(*_ID).distinct()
+    named = known.filter("key.n = 1").select("key.*").join(named, _ID, "left_semi").select(*_ID, F.col("asked").alias("at"), F.lit(1).alias("side"))
+    needs = named.unionByName(needs, allowMissingColumns=True).withColumn("asked", _asked(F.when(F.col("side") == 1, F.col("at")), "at", "side"))
+    needs = needs.filter("user is not null and asked is not null").withColumn("n", F.lit(1))
+    waits = saved(needs.select("user", F.struct(*_KEY).alias("key")), "tool-needs")
+    users = lambda rows: rows.select(F.col("user").alias("key")).distinct()
+    placed = newest = saved(known.join(users(waits), "key", "left_anti").withColumn("step", F.lit(0)), "tool-steps")
     step = 0
-    users = lambda rows: rows.select("conv_id", F.col("user").alias("call_id")).distinct()
     while not newest.isEmpty():
         step += 1
-        unmet = saved(waits.join(newest, _KEY, "left_anti"), "tool-needs")
-        newest = saved(users(waits).join(users(unmet), _KEY, "left_anti").withColumn("step", F.lit(step)), "tool-steps")
+        unmet = saved(waits.join(newest, "key", "left_anti"), "tool-needs")
+        newest = saved(users(waits).join(users(unmet), "key", "left_anti").withColumn("step", F.lit(step)), "tool-steps")
         placed, waits = placed.union(newest), unmet
-    return known.join(placed, _KEY, "left")
+    return placed
 
 
 def argument_problems(arguments: Column, parameters: Column) -> Column:
@@ -70,33 +102,32 @@ def argument_problems(arguments: Column, parameters: Column) -> Column:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per chat and call id: the call, its result, its place and both as canonical JSON.
+    """One row per call, with its result, its place and both as canonical JSON, and one per result without a call.
 
     ``calls``: ``conv_id``, ``call_id``, ``turn``, ``name``, ``arguments`` (JSON) and ``needs`` (call ids).
     ``results``: ``conv_id``, ``call_id``, ``turn`` and ``content``. ``tools``: ``name``, ``parameter``, ``type`` and ``required``.
     Returns ``conv_id``, ``step``, ``turn``, ``call_id``, ``status``, ``problems``, ``call`` and ``result``; a chat reads in the order of the first four.
-    ``status`` is ``linked``, ``no result``, ``no call`` or ``circular``. If an id repeats in a chat,
-    its first turn counts. Arguments that are not JSON stay text. Rows without a chat or call id belong to nothing and are left out.
+    ``status`` is ``linked``, ``no result``, ``no call``, ``circular``, or ``repeated result`` if the calls it could belong to have
+    theirs already. Arguments that are not JSON stay text. Rows without a chat or call id belong to nothing and are left out.
     """
-    first = lambda rows, *columns: (
-        rows.dropna(subset=_KEY).groupBy(*_KEY).agg(F.min(F.struct("turn", *columns)).alias("row")).select(*_KEY, "row.*")
-    )
-    calls = saved(first(calls, "name", "arguments", F.array_sort(F.coalesce("needs", F.array())).alias("needs")), "tool-calls")
-    results = first(results, "content").withColumnRenamed("turn", "result_turn")
+    pairs = saved(pair_calls(calls, results), "tool-calls").withColumn("key", F.struct(*_KEY))
+    steps = order_calls(pairs.filter("call is not null").select("key", "call.needs"))
     tools = tools.dropna(subset=["name", "parameter"]).groupBy("name", "parameter").agg(
         F.min("type").alias("type"), F.coalesce(F.bool_or("required"), F.lit(False)).alias("required")
     )
     entries = F.collect_list(F.struct("parameter", F.struct("type", "required")))
     tools = saved(tools.groupBy("name").agg(F.map_from_entries(entries).alias("parameters")), "tool-parameters")
     linked = (
-        calls.withColumn("called", F.lit(True))
-        .join(results.withColumn("answered", F.lit(True)), _KEY, "full")
-        .join(order_calls(calls), _KEY, "left")
+        pairs.select(
+            "key", *_ID, "asked", F.coalesce("call.turn", "result.turn").alias("turn"), "call.name", "call.arguments", "result.content",
+            F.col("call").isNotNull().alias("called"), F.col("result").isNotNull().alias("answered"),
+        )
+        .join(steps, "key", "left")
         .join(tools, "name", "left")
     )
     status = (
-        F.when(F.col("called").isNull(), "no call").when(F.col("step").isNull(), "circular")
-        .when(F.col("answered").isNull(), "no result").otherwise("linked")
+        F.when(~F.col("called"), F.when(F.col("asked").isNull(), "no call").otherwise("repeated result"))
+        .when(F.col("step").isNull(), "circular").when(~F.col("answered"), "no result").otherwise("linked")
     )
     call = F.struct(
         F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant")).alias("arguments"),
@@ -106,7 +137,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     return linked.select(
         "conv_id",
         "step",
-        F.coalesce("turn", "result_turn").alias("turn"),
+        "turn",
         "call_id",
         status.alias("status"),
         F.when(F.col("called"), argument_problems(F.col("arguments"), F.col("parameters"))).alias("problems"),

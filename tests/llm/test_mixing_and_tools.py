@@ -1,3 +1,4 @@
+import json
 import os
 
 import corpus_pipeline
@@ -61,7 +62,9 @@ def test_tool_calls(spark):
     )
     results = spark.createDataFrame([(1, "a", 2, 'say "x"'), (1, "z", 2, "lost"), (1, "b", 3, None)], "conv_id long, call_id string, turn long, content string")
     tools = spark.createDataFrame([("find", "q", "string", True), ("find", "n", "integer", None)], "name string, parameter string, type string, required boolean")
-    rows = {(r.conv_id, r.call_id): r for r in link_tool_calls(calls, results, tools).collect()}
+    found = link_tool_calls(calls, results, tools).collect()
+    assert [(r.step, r.status) for r in found if r.turn == 9] == [(0, "no result")]
+    rows = {(r.conv_id, r.call_id): r for r in found if r.turn != 9}
     assert {k: (r.step, r.status) for k, r in rows.items()} == {
         (1, "a"): (0, "linked"), (1, "b"): (1, "linked"), (1, "c"): (2, "no result"), (1, "d"): (None, "circular"),
         (1, "e"): (None, "circular"), (1, "z"): (None, "no call"), (2, "a"): (0, "no result"),
@@ -74,6 +77,27 @@ def test_tool_calls(spark):
     assert link_tool_calls(calls.limit(0), results.limit(0), tools.limit(0)).collect() == []
 
 
+def test_tool_calls_that_use_an_id_again(spark):
+    """A chat made up for the test: one id in several turns and twice in one, an answer that is missing and one too many."""
+    calls = spark.createDataFrame(
+        [
+            (1, "x", 1, "p", "{}", []), (1, "x", 3, "q", "{}", ["x"]), (1, "x", 5, "r", "{}", ["x"]), (1, "x", 5, "s", "{}", []),
+            (1, "y", 5, "t", "{}", ["x"]), (1, "y", 7, "u", "{}", ["x"]), (1, "y", 7, "u", "{}", ["x"]),
+        ],
+        "conv_id long, call_id string, turn long, name string, arguments string, needs array<string>",
+    )
+    answers = [("x", 2, "1"), ("x", 6, "2"), ("x", 6, "3"), ("x", 7, "4"), ("y", 8, "5"), ("z", 8, "6"), ("z", 8, "6")]
+    results = spark.createDataFrame([(1, *a) for a in answers], "conv_id long, call_id string, turn long, content string")
+    tools = spark.createDataFrame([], "name string, parameter string, type string, required boolean")
+    part = lambda text, name: text and json.loads(text)[name]
+    rows = [(part(r.call, "name") or "", part(r.result, "content") or "", r.status, r.step) for r in link_tool_calls(calls, results, tools).collect()]
+    assert sorted(rows, key=str) == [
+        ("", "4", "repeated result", None), ("", "6", "no call", None), ("", "6", "no call", None), ("p", "1", "linked", 0),
+        ("q", "", "no result", 1), ("r", "2", "linked", 2), ("s", "3", "linked", 0), ("t", "", "no result", 3),
+        ("u", "", "no result", 3), ("u", "5", "linked", 3),
+    ]
+
+
 def test_pipeline_stages_keep_columns_and_take_odd_rows(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     for docs in (documents(spark), documents(spark).limit(0)):
