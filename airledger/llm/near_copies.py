@@ -119,7 +119,7 @@ def _compare(similarity: float) -> Callable[[pa.Table], pa.Table]:
         holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes, kind="stable")]
         first = np.cumsum(uses) - uses
         links, root = np.zeros(len(sets), np.int64), np.arange(len(sets))
-        across = own.min() != own.max()
+        across = group["low"][0] != group["high"][0]  # even if one of the two chunks has no texts
         begin = np.cumsum(sizes) - sizes
         for i in range(len(sets)):
             mine = codes[begin[i] : begin[i] + sizes[i]]

@@ -62,6 +62,14 @@ def test_near_copies_against_all_pairs(spark, monkeypatch):
     assert near.near_copies(documents(spark).limit(0)).collect() == []
 
 
+def test_few_long_texts_in_several_chunks(spark, monkeypatch):
+    """Groups of two or three made-up texts whose chunks are partly empty."""
+    monkeypatch.setattr(near, "CHUNK_SHINGLES", 150)
+    texts = [" ".join(f"g{g}w{i}" for i in range(200 + copy)) for g in range(10) for copy in range(2 + g % 2)]
+    rows = near.near_copies(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in rows} == brute_force(texts)
+
+
 def test_bands_reach_the_recall():
     bands, rows = near.choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= 128
