@@ -44,6 +44,18 @@ def test_quality_keeps_good_and_drops_bad_documents(spark, data_dir):
     assert kept[1] > 0.998 and kept[0] < 0.1
 
 
+def test_quality_of_languages_with_few_trusted_documents(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    good = docs.join(labels.filter("quality = 1"), "doc_id", "left_semi")
+    trusted = good.filter("lang = 'en'")
+    for lang, n in (("de", 1), ("es", 2)):  # and none in French
+        trusted = trusted.union(good.filter(F.col("lang") == lang).orderBy("doc_id").limit(n))
+    rows = perplexity.judge_quality(docs, trusted).join(labels, "doc_id")
+    kept = {(r.lang, r.quality): r.kept for r in rows.groupBy("lang", "quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    for lang in ("en", "de", "es", "fr"):
+        assert kept[lang, 1] > 0.98 and kept[lang, 0] < 0.5, kept
+
+
 def test_quality_of_odd_rows(spark):
     docs = documents(spark)
     assert len(perplexity.judge_quality(docs, docs.filter("doc_id = 4")).collect()) == 9
