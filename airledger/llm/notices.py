@@ -44,6 +44,8 @@ FUZZY = (
     Notice("cc-by-nc-4.0", "licensed under cc by nc 4 0", 2),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
     Notice("mpl-2.0", "subject to the terms of the mozilla public license", 4),
+    Notice("gpl-like", "general public license", 1),
+    Notice("reserved-like", "all rights reserved", 1),
 )
 
 _HITS = "n_words long, hits array<struct<label string, word long, start int, end int, edits int, similarity double, text string>>"

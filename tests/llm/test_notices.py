@@ -34,6 +34,12 @@ def test_same_hits_as_scanning_whole_texts(spark):
         assert all(text[h.start : h.end] == h.text for h in found[i].hits)
 
 
+def test_short_notices_with_typing_errors(spark):
+    texts = ["(c) Me. All rights reservd.", "under the GNU Generl Public License"]  # misspelt for the test
+    found = {r.doc_id: [(h.label, h.edits) for h in r.hits] for r in find_notices(documents(spark, texts)).collect()}
+    assert found == {0: [("reserved-like", 1)], 1: [("gpl-like", 1)]}
+
+
 def test_odd_rows_and_no_rows(spark):
     found = find_notices(documents(spark)).collect()
     assert len(found) == 9 and [r.n_words for r in sorted(found)][:4] == [0, 0, 0, 1]
