@@ -48,10 +48,13 @@ def build(**values: Column) -> Column:
 
 
 def merge(metadata: Column, **values: Column) -> Column:
-    """Shallow merge of ``values`` into the metadata object; the new values win."""
+    """Shallow merge of ``values`` into the metadata object; the new values win, all other members stay."""
     old = parse(metadata)
     parts = []
     for f in METADATA_SCHEMA.fields:
         v = values.get(f.name)
         parts.append((v.cast(f.dataType) if v is not None else old[f.name]).alias(f.name))
-    return F.to_json(F.struct(*parts))
+    known = F.to_json(F.struct(*parts))
+    others = F.map_filter(F.from_json(metadata, "map<string,variant>"), lambda k, _: ~k.isin(KEYS))
+    return F.when(F.size(others) > 0, F.concat(F.regexp_replace(known, r"\}$", F.when(known == "{}", "").otherwise(",")),
+                                               F.substring(F.to_json(others), 2, 1 << 30))).otherwise(known)

@@ -2,8 +2,8 @@
 
 Each transition is ``(ledger, changes, as_of) -> ledger``: the changes are joined to the
 ledger on its key and the matched rows take new values, everything else is kept. The ledger
-is never updated in place; jobs write each result as a new snapshot (see
-``airledger.sinks.ledger_store``).
+is never updated in place; jobs store the rows that a transition changes as a new version (see
+``airledger.sinks.ledger_store``). Columns that are not the ledger's own pass through.
 """
 
 from __future__ import annotations
@@ -40,7 +40,11 @@ def apply_changes(ledger: DataFrame, changes: DataFrame, updates: Mapping[str, C
             out.append(F.when(hit, updates[c]).otherwise(F.col(c)).cast(LEDGER_SCHEMA[c].dataType).alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    return joined.select(*out, *_further(ledger))
+
+
+def _further(ledger: DataFrame) -> list[str]:
+    return [c for c in ledger.columns if c not in LEDGER_COLUMNS]
 
 
 def upsert_days(ledger: DataFrame, days: DataFrame, updates: Mapping[str, Column]) -> DataFrame:
@@ -60,7 +64,7 @@ def upsert_days(ledger: DataFrame, days: DataFrame, updates: Mapping[str, Column
             out.append(F.when(hit, updates[c]).otherwise(F.col(c)).cast(LEDGER_SCHEMA[c].dataType).alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    return joined.select(*out, *_further(ledger))
 
 
 # ---------------------------------------------------------------- selections
@@ -216,7 +220,3 @@ def mark_audit_missing(ledger: DataFrame, missing: DataFrame, as_of) -> DataFram
                              message=F.lit("The specified key does not exist."),
                              at=lt.format_utc(lt.instant_lit(as_of))),
     })
-
-
-def set_version(ledger: DataFrame, days: DataFrame, version: int = CURRENT_VERSION) -> DataFrame:
-    return apply_changes(ledger, days.select(*KEY), {"version": F.lit(version)})

@@ -3,9 +3,14 @@
 One export is one Spark job per batch, not a query per location-day: the ledger gives the
 wanted keys, one scan of the readings is joined to the sensor dimension, a semi join keeps
 the wanted days, one shuffle on (sensor_nodes_id, day) brings each day to one writer task,
-and the manifest of written files becomes the next ledger snapshot. Files are written
+and the manifest of written files becomes the next ledger update. Files are written
 before the ledger, so a crash between the two only repeats work.
 
+A run that claims days keeps each batch under its ``work`` folder: the claims before it
+writes, the outcomes before the ledger records them, and a mark once it has. Whoever starts
+again with the same folder owns these claims and first finishes the batch that was cut off,
+from the step it had reached. Claims of runs that never come back expire.
+
 Every job takes ``as_of`` instead of reading the clock; it stamps ``exported_on`` and decides
 which local days are complete.
 """
@@ -14,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +38,12 @@ from airledger.sources.tables import SourceTables
 
 KEY = L.KEY
 OUTCOME_COLUMNS = ["sensor_nodes_id", "day", "format", "key", "records", "has_error"]
+BATCH_TABLES = {
+    "claims": "sensor_nodes_id long, day date",
+    "outcomes": "sensor_nodes_id long, day date, format string, key string, records long, has_error boolean, msec long, "
+                "error string, message string, written_on timestamp, batch int",
+    "recorded": "sensor_nodes_id long, day date",
+}
 
 
 @dataclass
@@ -70,12 +82,16 @@ class Publisher:
     # -- state
 
     def ledger(self) -> DataFrame:
-        """The current ledger: the newest snapshot, else the source table."""
+        """The current ledger: what the store holds, else the source table."""
         return self.store.current(self.tables.export_logs)
 
     def commit(self, ledger: DataFrame) -> DataFrame:
         return self.store.commit(ledger)
 
+    def update(self, days: DataFrame, transition: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the ledger rows that ``transition`` changes; it touches only ``days``."""
+        self.store.update(self.tables.export_logs, days, transition)
+
     def _persist(self, df: DataFrame, kind: str) -> DataFrame:
         self._runs += 1
         path = f"{self.work}/{kind}/run-{self._run_id}-{self._runs:06d}"
@@ -119,23 +135,21 @@ class Publisher:
             F.coalesce("write_ms", F.lit(0)).alias("msec"),
             "error",
             "message",
+            lt.instant_lit(self.as_of).alias("written_on"),
         )
         return self._persist(outcomes, "outcomes")
 
-    def record(self, ledger: DataFrame, outcomes: DataFrame, only_known: bool = False) -> DataFrame:
-        """The ledger after the outcomes: successes marked exported, failures marked in error."""
-        if only_known:
-            outcomes = outcomes.join(self.tables.sensor_nodes.select("sensor_nodes_id"), "sensor_nodes_id",
-                                     "left_semi")
+    def record(self, outcomes: DataFrame, as_of: dt.datetime | None = None) -> None:
+        """Record the outcomes in the ledger: successes marked exported, failures marked in error."""
+        at = as_of or self.as_of
         ok = outcomes.filter(~F.col("has_error"))
         bad = outcomes.filter(F.col("has_error"))
-        return L.mark_error(L.mark_exported(ledger, ok, self.as_of, CURRENT_VERSION), bad, self.as_of)
+        self.update(outcomes, lambda rows: L.mark_error(L.mark_exported(rows, ok, at, CURRENT_VERSION), bad, at))
 
-    def export(self, wanted: DataFrame, only_known: bool = False) -> DataFrame:
-        """Write the wanted days, then commit the ledger that records them; the outcomes."""
-        ledger = self.ledger()
+    def export(self, wanted: DataFrame) -> DataFrame:
+        """Write the wanted days, then record them in the ledger; the outcomes."""
         outcomes = self.write(wanted)
-        self.commit(self.record(ledger, outcomes, only_known))
+        self.record(outcomes)
         return outcomes
 
     def pending(self, ledger: DataFrame, limit: int | None, done: DataFrame | None = None) -> DataFrame:
@@ -145,15 +159,49 @@ class Publisher:
         return L.pending_days(self.spark, ledger, t.sensor_nodes, t.timezones, self.as_of, limit, self.complete_at)
 
     def export_pending(self, limit: int | None = EXPORT_LIMIT, done: DataFrame | None = None) -> DataFrame:
-        """Claim the next pending days (committed first), publish them, record the outcomes.
+        """Claim the next pending days (recorded first), publish them, record the outcomes.
 
-        Days listed in ``done`` are passed over.
+        Days listed in ``done`` are passed over. A batch that a stopped run left in the same
+        ``work`` folder is finished before anything new is claimed.
+        """
+        newest = max(self._batches("claims"), default=0)
+        if newest and newest not in self._batches("recorded"):
+            self._finish(newest)
+        taken = self._persist(self.pending(self.ledger(), limit, done).select(*KEY), "taken")
+        if taken.isEmpty():
+            return self.spark.createDataFrame([], BATCH_TABLES["outcomes"])
+        self._store(newest + 1, "claims", taken)
+        return self._finish(newest + 1)
+
+    # -- claimed batches: what each step left is a table of its own, complete once it has its marker
+
+    def _batches(self, step: str) -> dict[int, str]:
+        """Where the batches that completed a step have its table, by their number from 1."""
+        done = folders.glob_names(self.spark, f"{self.work}/batches/*/{step}-*/_SUCCESS")
+        return {int(path.split("/")[-3]): path.removesuffix("/_SUCCESS") for path in done}
+
+    def _store(self, batch: int, step: str, rows: DataFrame) -> None:
+        rows.write.parquet(f"{self.work}/batches/{batch:06d}/{step}-{uuid.uuid4().hex}")
+
+    def batch_rows(self, step: str, *batches: int) -> DataFrame:
+        """The tables of a step, of all batches or the given ones."""
+        paths = [path for n, path in self._batches(step).items() if not batches or n in batches]
+        schema = BATCH_TABLES[step]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _finish(self, batch: int) -> DataFrame:
+        """Publish a claimed batch and record it, going on from the step that was reached; its outcomes.
+
+        Files already written are recorded with the instant of their writing, so readings
+        that came in since still make their days pending.
         """
-        ledger = self.ledger()
-        taken = self._persist(self.pending(ledger, limit, done).select(*KEY), "claims")
-        claimed = self.commit(L.mark_queued(ledger, taken, self.as_of))
-        outcomes = self.write(taken)
-        self.commit(self.record(claimed, outcomes))
+        claims = self.batch_rows("claims", batch)
+        if batch not in self._batches("outcomes"):
+            self.update(claims, lambda rows: L.mark_queued(rows, claims, self.as_of))
+            self._store(batch, "outcomes", self.write(claims).withColumn("batch", F.lit(batch)))
+        outcomes = self.batch_rows("outcomes", batch)
+        self.record(outcomes, outcomes.first()["written_on"])
+        self._store(batch, "recorded", claims.limit(0))
         return outcomes
 
 
@@ -199,7 +247,7 @@ def export_outdated(spark: SparkSession, root: str, version: int = CURRENT_VERSI
     """Rewrite the files of exported location-days written in an older format version."""
     pub = Publisher(spark, SourceTables(spark, root), fmt=fmt, root=out, as_of=as_of)
     selected = L.outdated_days(pub.ledger(), version, limit).select(*KEY)
-    return outcome_columns(pub.export(selected, only_known=True))
+    return outcome_columns(pub.export(selected))
 
 
 def drain_export_backlog(spark: SparkSession, root: str, limit: int = EXPORT_LIMIT, fmt: str = DEFAULT_FORMAT,
@@ -207,31 +255,13 @@ def drain_export_backlog(spark: SparkSession, root: str, limit: int = EXPORT_LIM
     """Repeat limited runs until nothing is pending; ``batch`` is each day's 1-based round.
 
     A day is published in one round only, also if its data changed after ``as_of`` and it
-    therefore stays pending for later runs. Each round commits its claim and its result as ledger snapshots, so a restart with the
-    same ``work`` folder continues from the last snapshot.
+    therefore stays pending for later runs. A restart with the same ``work`` folder finishes
+    the round that was cut off and goes on from there, with the result of an unbroken run.
     """
     pub = Publisher(spark, SourceTables(spark, root), fmt=fmt, root=out, work=work, as_of=as_of)
-    rounds_dir = f"{pub.work}/rounds"
-    done = _finished_rounds(spark, rounds_dir)
-    batch = len(done)
-    while True:
-        rounds = [f"{rounds_dir}/round-{b:06d}" for b in range(1, batch + 1)]
-        outcomes = pub.export_pending(limit, spark.read.parquet(*rounds).select(*KEY) if rounds else None)
-        if outcomes.limit(1).count() == 0:
-            break
-        batch += 1
-        rows = outcomes.select(*KEY, F.lit(batch).alias("batch"), "key", "records", "has_error")
-        folders.write_once(spark, lambda path: rows.write.parquet(path), f"{rounds_dir}/round-{batch:06d}")
-    if batch == 0:
-        return spark.createDataFrame([], "sensor_nodes_id bigint, day date, batch int, key string, "
-                                         "records bigint, has_error boolean")
-    return spark.read.parquet(*[f"{rounds_dir}/round-{b:06d}" for b in range(1, batch + 1)]).select(
-        *KEY, "batch", "key", "records", "has_error")
-
-
-def _finished_rounds(spark: SparkSession, path: str) -> list[str]:
-    """Round folders already written; each appears only complete."""
-    return sorted(folders.glob_names(spark, f"{path.rstrip('/')}/round-*"))
+    while not pub.export_pending(limit, pub.batch_rows("claims")).isEmpty():
+        pass
+    return pub.batch_rows("outcomes").select(*KEY, "batch", "key", "records", "has_error")
 
 
 def late_days(spark: SparkSession, t, ledger: DataFrame) -> DataFrame:
@@ -254,7 +284,7 @@ def late_data_reexport(spark: SparkSession, root: str, fmt: str = DEFAULT_FORMAT
     t = SourceTables(spark, root)
     pub = Publisher(spark, t, fmt=fmt, root=out, as_of=as_of)
     report = pub._persist(late_days(spark, t, pub.ledger()), "late")
-    pub.commit(L.mark_modified(pub.ledger(), report, as_of))
+    pub.update(report, lambda rows: L.mark_modified(rows, report, as_of))
     pub.export(report.select(*KEY))
     return report.select(*KEY, "late_rows", "records")
 

@@ -2,7 +2,7 @@
 
 Both follow the same shape: candidates from the ledger, a plan DataFrame (which is also the
 dry run), the work (copies on executors, or a join to the storage listing), outcomes, and
-one ledger snapshot written from the outcomes, never before them.
+one ledger update written from the outcomes, never before them.
 """
 
 from __future__ import annotations
@@ -113,7 +113,7 @@ def migrate_layout(spark: SparkSession, root: str, day=None, node=None, limit: i
     path = f"{work}/moves/{uuid.uuid4().hex}"
     outcomes.write.parquet(path)
     outcomes = spark.read.parquet(path)
-    store.commit(record_moves(ledger, outcomes, as_of))
+    store.update(t.export_logs, outcomes, lambda rows: record_moves(rows, outcomes, as_of))
     return outcomes.select(*KEY, "old_key", "new_key", "outcome")
 
 
@@ -139,7 +139,8 @@ def audit_archive(spark: SparkSession, root: str, day=None, node=None, limit: in
         "header", True).csv(f"{work}/repair/{run}")
     found = audited.filter(F.col("status") != "missing")
     missing = audited.filter(F.col("status") == "missing")
-    store.commit(L.mark_audit_missing(L.mark_checked(ledger, found, as_of), missing, as_of))
+    store.update(t.export_logs, audited,
+                 lambda rows: L.mark_audit_missing(L.mark_checked(rows, found, as_of), missing, as_of))
     return audited.select(*KEY, "object_key", "status")
 
 

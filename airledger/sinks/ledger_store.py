@@ -1,69 +1,111 @@
-"""Ledger snapshots: every new ledger state is written to a new folder.
+"""Ledger versions: full snapshots now and then, and between them only the rows that changed.
 
-``snapshot-000001``, ``snapshot-000002``, ... under one store folder; a snapshot counts once
-Spark has written its ``_SUCCESS`` marker, so a job that dies mid-write leaves the previous
-snapshot current. Jobs write files first and the ledger second, so a crash only repeats work.
-Folder listing goes through the Hadoop file system of the session, so the store works on any
-path the cluster can write Parquet to.
+``snapshot-000001``, ``changes-000002``, ``changes-000003``, ... lie under one store folder. An
+update writes just the rows it changes or adds, so a run of 500 days writes about 500 rows
+however long the ledger is. Reading lays the changes since the newest snapshot over it, later
+ones winning. Once ``COMPACT_AFTER`` updates have piled up, the merged ledger is written as the
+next snapshot.
+
+A version counts once Spark has written its ``_SUCCESS`` marker, and nothing is ever rewritten
+or removed: a job that dies in the middle of an update or a compaction leaves the ledger as it
+was. Jobs write files first and the ledger second, so a crash only repeats work. Updates of one
+store must follow one another; two at once would take the same number, and the second fails.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from airledger.sinks import folders
 from airledger.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
 
-_SNAPSHOT = re.compile(r"^snapshot-(\d{6})$")
+KEY = ["sensor_nodes_id", "day"]
+#: Updates between two snapshots.
+COMPACT_AFTER = 20
+_VERSION = re.compile(r"/(snapshot|changes)-(\d{6,})(?:/_SUCCESS)?/?$")
+_UPDATE = "update_no"
+_CHANGES_SCHEMA = T.StructType([*LEDGER_SCHEMA.fields, T.StructField(_UPDATE, T.LongType())])
+
+
+def lay_over(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """``ledger`` with the rows of ``changes`` added or in place of its own; the highest ``update_no`` wins."""
+    newest = changes.groupBy(*KEY).agg(F.max_by(F.struct(*LEDGER_COLUMNS), _UPDATE).alias("row")).select("row.*")
+    return ledger.select(*LEDGER_COLUMNS).join(newest.select(*KEY), KEY, "left_anti").select(*LEDGER_COLUMNS).unionByName(newest)
+
+
+def changed_rows(ledger: DataFrame, days: DataFrame, transition: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``transition`` adds to the ledger or changes in any column.
+
+    It may only touch the location-days in ``days``, so it is applied to these rows alone.
+    """
+    before = F.struct(*LEDGER_COLUMNS)
+    touched = ledger.join(days.select(*KEY).distinct(), KEY, "left_semi").withColumn("_before", before)
+    return transition(touched).filter(~before.eqNullSafe(F.col("_before"))).select(*LEDGER_COLUMNS)
 
 
 class LedgerStore:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.compact_after = compact_after
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), jvm
-
-    def snapshots(self, complete: bool = True) -> list[int]:
-        """Numbers of the complete snapshots (or of all snapshot folders), oldest first."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            m = _SNAPSHOT.match(status.getPath().getName())
-            if m and (not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-                found.append(int(m.group(1)))
-        return sorted(found)
+    def _versions(self, kind: str, complete: bool = True) -> list[int]:
+        """Numbers of the complete versions of a kind (or of all their folders), oldest first."""
+        found = folders.glob_names(self.spark, f"{self.path}/{kind}-*" + ("/_SUCCESS" if complete else ""))
+        return sorted(int(m.group(2)) for m in map(_VERSION.search, found) if m)
 
-    def latest(self) -> DataFrame | None:
-        """The newest complete snapshot, or None for an empty store."""
-        found = self.snapshots()
-        if not found:
-            return None
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self._dir(found[-1]))
+    def snapshots(self) -> list[int]:
+        """Numbers of the complete snapshots, oldest first."""
+        return self._versions("snapshot")
+
+    def pending_updates(self) -> list[int]:
+        """Numbers of the complete updates since the newest snapshot, oldest first."""
+        newest = max(self.snapshots(), default=0)
+        return [n for n in self._versions("changes") if n > newest]
+
+    def changes(self, *updates: int) -> DataFrame:
+        """The rows that these updates stored, with ``update_no``."""
+        if not updates:
+            return self.spark.createDataFrame([], _CHANGES_SCHEMA)
+        return self.spark.read.schema(_CHANGES_SCHEMA).parquet(*(self._dir("changes", n) for n in updates))
 
     def current(self, initial: DataFrame) -> DataFrame:
-        """The newest snapshot, or ``initial`` when the store is empty."""
-        latest = self.latest()
-        return latest if latest is not None else initial.select(*LEDGER_COLUMNS)
+        """The ledger as it is now; ``initial`` stands in for the snapshot until there is one."""
+        snapshots, updates = self.snapshots(), self.pending_updates()
+        base = self.spark.read.schema(LEDGER_SCHEMA).parquet(self._dir("snapshot", snapshots[-1])) if snapshots else initial
+        return lay_over(base, self.changes(*updates)) if updates else base.select(*LEDGER_COLUMNS)
 
-    def commit(self, ledger: DataFrame) -> DataFrame:
-        """Write ``ledger`` as the next snapshot and return it read back from storage.
+    def latest(self) -> DataFrame | None:
+        """The ledger as it is now, or None if the store has no snapshot."""
+        return self.current(self.changes()) if self.snapshots() else None
+
+    def update(self, initial: DataFrame, days: DataFrame, transition: Callable[[DataFrame], DataFrame]) -> int:
+        """Apply ``transition``, which touches only ``days``, and store the rows it changes; the update's number."""
+        rows = changed_rows(self.current(initial), days, transition)
+        number = self._next()
+        rows.withColumn(_UPDATE, F.lit(number).cast("long")).write.mode("errorifexists").parquet(self._dir("changes", number))
+        if len(self.pending_updates()) >= self.compact_after:
+            self.compact(initial)
+        return number
 
-        The number follows every snapshot folder, complete or not, so a folder left by a
-        write that died is skipped rather than overwritten.
-        """
-        found = self.snapshots(complete=False)
-        target = self._dir((found[-1] if found else 0) + 1)
+    def compact(self, initial: DataFrame) -> DataFrame:
+        """Write the current ledger as a snapshot, so that reading has no changes to merge."""
+        return self.commit(self.current(initial))
+
+    def commit(self, ledger: DataFrame) -> DataFrame:
+        """Write a whole ledger as the next snapshot and return it read back from storage."""
+        target = self._dir("snapshot", self._next())
         ledger.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(target)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(target)
 
-    def _dir(self, n: int) -> str:
-        return f"{self.path}/snapshot-{n:06d}"
+    def _next(self) -> int:
+        """A number after every folder, complete or not, so one left by a write that died is never written to."""
+        return max(self._versions("*", complete=False), default=0) + 1
+
+    def _dir(self, kind: str, n: int) -> str:
+        return f"{self.path}/{kind}-{n:06d}"

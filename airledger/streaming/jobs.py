@@ -6,7 +6,7 @@ Every micro-batch goes through ``foreachBatch``:
 1. its rows are landed in ``{work}/landed/epoch=N``, written to a hidden attempt folder and
    renamed into place; an epoch replayed after a restart finds its folder and lands nothing
    again, so input is neither lost nor counted twice;
-2. the location-days it touches are marked modified in a new ledger snapshot, stamped with
+2. the location-days it touches are marked modified in a ledger update, stamped with
    the batch's processing instant, which is later than any earlier export, so a late
    reading always reopens its day; no watermark is used and no row is dropped;
 3. the publish step (``stream_export``) rewrites every pending day whole from the landed
@@ -98,9 +98,9 @@ class ArrivalHandler:
         if latest is None:
             return
         dim = R.dimension_from(self.spark, self.tables).select("sensors_id", "sensor_nodes_id", "tz")
-        touched = R.located_readings(landed.select("sensors_id", "datetime"), dim).select(*L.KEY).distinct()
-        ledger = self.store.current(self.tables.export_logs)
-        self.store.commit(L.mark_modified(ledger, touched, stamp))
+        touched = R.located_readings(landed.select("sensors_id", "datetime"), dim).select(*L.KEY).distinct().persist()
+        self.store.update(self.tables.export_logs, touched, lambda rows: L.mark_modified(rows, touched, stamp))
+        touched.unpersist()
         if self.publish:
             self.publisher(stamp, min(lt.as_instant(latest), self.as_of)).export_pending(limit=None)
 

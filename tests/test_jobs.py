@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from airledger.operators import ledger as L
 from airledger.operators import rollup
 from airledger.plans import export, maintenance
 from airledger.sources.tables import SCHEMAS, SourceTables
@@ -54,7 +55,6 @@ def test_late_reading_rewrites_only_its_file(spark, root, scratch):
     report = export.late_days(spark, t, pub.ledger()).collect()
     assert [(r.sensor_nodes_id, r.day, r.late_rows, r.records) for r in report] == [(10, dt.date(2024, 3, 10), 1, 5)]
     pub2 = export.Publisher(spark, t, fmt="csv", root=f"{scratch}/out", work=f"{scratch}/work", as_of=later)
-    from airledger.operators import ledger as L
     pub2.commit(L.mark_modified(pub2.ledger(), spark.createDataFrame(
         [(r.sensor_nodes_id, r.day) for r in report], "sensor_nodes_id long, day date"), later))
     redone = pub2.export_pending().collect()
@@ -80,6 +80,46 @@ def test_drain_ends_when_days_changed_after_the_run(spark, root, scratch):
     assert len({(r.sensor_nodes_id, r.day) for r in got}) == len(got) > 1
 
 
+class Killed(Exception):
+    """Stands in for a run that is killed."""
+
+
+def _cut_off(monkeypatch, method, times):
+    """The ``times``-th call of a publisher's method dies at its end instead of returning."""
+    whole, calls = getattr(export.Publisher, method), []
+
+    def dies(self, *args):
+        result = whole(self, *args)
+        calls.append(1)
+        if len(calls) == times:
+            raise Killed
+        return result
+
+    monkeypatch.setattr(export.Publisher, method, dies)
+
+
+# After the claims are stored, after the files are written, and after the ledger has recorded them.
+@pytest.mark.parametrize("method,times", [("_store", 1), ("write", 1), ("update", 2)])
+def test_drain_restarts_where_it_was_killed(spark, root, scratch, monkeypatch, method, times):
+    run = lambda: export.drain_export_backlog(spark, root, limit=1, fmt="csv", out=f"{scratch}/out", work=f"{scratch}/work", as_of=AS_OF)
+    with monkeypatch.context() as patched, pytest.raises(Killed):
+        _cut_off(patched, method, times)
+        run()
+    rows = sorted((r.day, r.sensor_nodes_id, r.batch, r.records, r.has_error) for r in run().collect())
+    assert rows == [(dt.date(2024, 3, 10), 10, 1, 4, False), (dt.date(2024, 3, 10), 20, 2, 2, False)]
+    ledger = export.Publisher(spark, SourceTables(spark, root), work=f"{scratch}/work").ledger()
+    assert {(r.sensor_nodes_id, r.exported_on) for r in ledger.filter("records > 0 and version = 1").collect()} == {(10, AS_OF), (20, AS_OF)}
+
+
+def test_outdated_days_of_unknown_sites_are_recorded(spark, root, scratch):
+    unknown = spark.createDataFrame([(999, dt.date(2024, 3, 1), dt.datetime(2024, 3, 2))], "sensor_nodes_id long, day date, exported_on timestamp")
+    pub = export.Publisher(spark, SourceTables(spark, root), fmt="csv", root=f"{scratch}/out", work=f"{scratch}/work", as_of=AS_OF)
+    pub.commit(pub.ledger().unionByName(unknown, allowMissingColumns=True))
+    pub.export(L.outdated_days(pub.ledger()))
+    assert L.outdated_days(pub.ledger()).count() == 0
+    assert [(r.records, r.key) for r in pub.ledger().filter("sensor_nodes_id = 999").collect()] == [(0, None)]
+
+
 def test_empty_day_gets_no_file(spark, root, scratch):
     days = spark.createDataFrame([(10, dt.date(2024, 2, 1))], "sensor_nodes_id long, day date")
     got = export.export_location_days(spark, root, days, fmt="parquet", out=f"{scratch}/out").collect()

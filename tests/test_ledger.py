@@ -2,13 +2,16 @@
 
 import datetime as dt
 import json
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from airledger.functions import metadata
 from airledger.functions.ranking import with_position
 from airledger.operators import ledger as L
-from airledger.sources.tables import SourceTables
+from airledger.sinks.ledger_store import LedgerStore
+from airledger.sources.tables import LEDGER_COLUMNS, SourceTables
 from tests import tiny
 
 AS_OF = dt.datetime(2024, 4, 16, 12, 0)
@@ -93,8 +96,6 @@ def test_positions_without_limit_match_a_sort(spark):
 def test_store_skips_a_snapshot_left_by_a_failed_write(spark, t, scratch):
     import os
 
-    from airledger.sinks.ledger_store import LedgerStore
-
     store = LedgerStore(spark, f"{scratch}/ledger")
     first = store.commit(t.export_logs)
     os.makedirs(f"{scratch}/ledger/snapshot-000002")  # a write that died before its _SUCCESS marker
@@ -104,3 +105,44 @@ def test_store_skips_a_snapshot_left_by_a_failed_write(spark, t, scratch):
     assert store.snapshots() == [1, 3]
     assert store.latest().count() == 1
     assert os.listdir(f"{scratch}/ledger/snapshot-000002") == []
+
+
+def _rows(df):
+    return sorted(map(str, df.select(*LEDGER_COLUMNS).collect()))
+
+
+def test_updates_store_only_changed_rows(spark, t, scratch):
+    store, whole = LedgerStore(spark, f"{scratch}/ledger", compact_after=3), t.export_logs
+    day = lambda *pairs: spark.createDataFrame([(n, dt.date(2024, 3, d)) for n, d in pairs], "sensor_nodes_id long, day date")
+    later = AS_OF + dt.timedelta(hours=1)
+    steps = [
+        (day((10, 9), (77, 1)), lambda rows, days: L.mark_modified(rows, days, AS_OF), 2),  # one known day, one new
+        (day((10, 9), (88, 1)), lambda rows, days: L.mark_queued(rows, days, AS_OF), 1),  # unknown days are not claimed
+        (day((10, 9), (20, 10)), lambda rows, days: L.mark_modified(rows, days, AS_OF), 1),  # the first keeps all its values
+        (day((10, 9)), lambda rows, days: L.mark_modified(rows, days, later), 1),
+    ]
+    for days, transition, changed in steps:
+        number = store.update(t.export_logs, days, lambda rows: transition(rows, days))
+        whole = transition(whole, days)
+        assert store.changes(number).count() == changed
+        assert _rows(store.current(t.export_logs)) == _rows(whole)
+    assert store.snapshots() == [4] and store.pending_updates() == [5]
+
+
+def test_a_stop_during_an_update_or_a_compaction_loses_nothing(spark, t, scratch):
+    store = LedgerStore(spark, f"{scratch}/ledger")
+    days = spark.createDataFrame([(10, dt.date(2024, 3, 9))], "sensor_nodes_id long, day date")
+    mark = lambda rows: L.mark_modified(rows, days, AS_OF)
+    store.update(t.export_logs, days, mark)
+    before = _rows(store.current(t.export_logs))
+    for left in ("changes-000002", "snapshot-000003"):  # data files without their marker
+        shutil.copytree(f"{scratch}/ledger/changes-000001", f"{scratch}/ledger/{left}", ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    assert _rows(store.current(t.export_logs)) == before
+    assert _rows(store.compact(t.export_logs)) == before and store.snapshots() == [4]
+    assert _rows(store.current(t.export_logs)) == before == _rows(store.latest())
+
+
+def test_unknown_metadata_stays(spark):
+    rows = spark.createDataFrame([('{"msec": 7, "own": {"a": [1]}, "error": "old"}',), ('{"own": null}',), (None,)], "metadata string")
+    got = rows.select(metadata.merge(F.col("metadata"), error=F.lit("E"))).collect()
+    assert [json.loads(r[0]) for r in got] == [{"msec": 7, "error": "E", "own": {"a": [1]}}, {"error": "E", "own": None}, {"error": "E"}]
