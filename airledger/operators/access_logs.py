@@ -41,22 +41,41 @@ LOG_PREFIX = "fetches"
 HOUR_PATTERN = r"^fetches(\d{4}-\d{2}-\d{2}-\d{2})"
 
 
-def is_request(line: Column) -> Column:
-    return F.coalesce(line.rlike(REQUEST_PATTERN), F.lit(False))
+# The pattern as a whole line, rewritten to its groups. No group can hold a newline.
+_WHOLE_LINE = rf"(?s)^.*?(?:{REQUEST_PATTERN}).*$"
+_GROUPS = "\n".join(f"${i + 1}" for i in range(len(FIELDS)))
+
+
+def matched_lines(lines: DataFrame) -> DataFrame:
+    """Every non-empty line with ``request``, a struct of its six fields, or null if it does not parse.
+
+    A rewritten line is a match and holds all fields, so each line is matched once. It comes out of an
+    exploded array, as Spark would match again for a filter on the result.
+    """
+    line = F.col("line")
+    fields = F.transform(F.array(F.regexp_replace(line, _WHOLE_LINE, _GROUPS)), lambda r: F.when(r != line, F.split(r, "\n", -1)))
+    request = F.struct(*[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(FIELDS)])
+    return lines.filter(line != "").select("*", F.explode(fields).alias("fields")).withColumn(
+        "request", F.when(F.col("fields").isNotNull(), request)).drop("fields")
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
     """``log, line_no`` and the six request fields of every matching line."""
-    matched = lines.filter(is_request(F.col("line")))
-    return matched.select(
-        "log", "line_no",
-        *[F.regexp_extract("line", REQUEST_PATTERN, i + 1).alias(name) for i, name in enumerate(FIELDS)],
-    )
+    return matched_lines(lines).filter(F.col("request").isNotNull()).select("log", "line_no", "request.*")
 
 
 def access_log_rejects(lines: DataFrame) -> DataFrame:
     """Non-empty lines that do not parse, unchanged."""
-    return lines.filter((F.col("line") != "") & ~is_request(F.col("line"))).select("log", "line_no", "line")
+    return matched_lines(lines).filter(F.col("request").isNull()).select("log", "line_no", "line")
+
+
+def log_outcomes(matched: DataFrame, logs: DataFrame) -> DataFrame:
+    """``log``, and how many ``lines``, ``requests`` and ``rejects`` it has, for every log object in ``logs``, empty ones too."""
+    counts = matched.groupBy("log").agg(F.count(F.lit(1)).alias("lines"), F.count("request").alias("requests"))
+    none = lambda c: F.coalesce(c, F.lit(0))
+    return logs.select("log").join(counts, "log", "left").select(
+        "log", none("lines").alias("lines"), none("requests").alias("requests"),
+        none(F.col("lines") - F.col("requests")).alias("rejects"))
 
 
 def access_counts(requests: DataFrame) -> DataFrame:

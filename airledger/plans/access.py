@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from airledger.operators import access_logs as A
 from airledger.session import new_run_dir, utc_session
+from airledger.sources import external
+from airledger.sources.listing import list_files
 from airledger.sources.tables import SourceTables
 
 FIRST_HOUR = dt.datetime(2024, 2, 15, 0)
@@ -41,16 +43,39 @@ def access_log_rejects(spark: SparkSession, root: str) -> DataFrame:
     return A.access_log_rejects(_lines(spark, root))
 
 
+def _write_parsed(matched: DataFrame, target: str) -> DataFrame:
+    """Match the lines once, then write request rows and rejects as CSV; the matched lines read back.
+
+    The CSV files are for people. Counts come from the table, as a field may hold a line end of its own.
+    """
+    spark = matched.sparkSession
+    matched.write.parquet(f"{target}/matched")
+    matched = spark.read.schema(matched.schema).parquet(f"{target}/matched")
+    requests = matched.filter(F.col("request").isNotNull()).select("request.*", "log")
+    requests.write.options(**CSV_OPTIONS).csv(f"{target}/requests")
+    rejects = matched.filter(F.col("request").isNull()).drop("request")
+    rejects.write.options(**CSV_OPTIONS).csv(f"{target}/rejects")
+    return matched
+
+
 def access_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Frequency tables over all logs; request rows and rejects are written as CSV under ``out``,
-    which must be a new folder."""
-    lines = _lines(spark, root)
+    """Frequency tables over all logs, most frequent values first; request rows and rejects are
+    written as CSV under ``out``, which must be a new folder."""
     target = (out or new_run_dir(spark, "access_report")).rstrip("/")
-    requests = A.parse_access_log(lines).select(*A.FIELDS, "log")
-    requests.write.options(**CSV_OPTIONS).csv(f"{target}/requests")
-    A.access_log_rejects(lines).write.options(**CSV_OPTIONS).csv(f"{target}/rejects")
-    written = spark.read.schema(requests.schema).options(**CSV_OPTIONS).csv(f"{target}/requests")
-    return A.access_counts(written)
+    matched = _write_parsed(A.matched_lines(_lines(spark, root)), target)
+    counts = A.access_counts(matched.filter(F.col("request").isNotNull()).select("request.*"))
+    return counts.orderBy("field", F.desc("n"), "value")
+
+
+def load_access_logs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the raw log objects of a folder into a request table; the outcome of each object.
+
+    Request rows and the lines that do not parse are written as CSV under ``out``, which must be a new folder.
+    """
+    utc_session(spark)
+    target = (out or new_run_dir(spark, "access_logs")).rstrip("/")
+    matched = _write_parsed(A.matched_lines(external.read_log_objects(spark, folder)), target)
+    return A.log_outcomes(matched, list_files(spark, folder).withColumnRenamed("key", "log"))
 
 
 def sample_log_hours(spark: SparkSession, root: str, first=FIRST_HOUR, last=LAST_HOUR, n: int = SAMPLE_HOURS,

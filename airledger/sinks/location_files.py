@@ -131,7 +131,8 @@ class _FileWriter:
                 pass
 
 
-def _resolve(root: str):
+def open_store(root: str):
+    """The file system of a folder or URI, the path within it, and whether it renames files at once."""
     from pyarrow import fs as pafs
 
     for scheme in ("s3a://", "s3n://"):  # Hadoop's names for the same store
@@ -151,7 +152,7 @@ def _error_fields(exc: BaseException) -> tuple[str, str]:
 
 def _write_partition(batches, fmts: tuple[str, ...], root: str, key_root: str):
     """Write every (node, day) run of the sorted batches once per format in ``fmts``."""
-    filesystem, base, atomic = _resolve(root)
+    filesystem, base, atomic = open_store(root)
     out = {f.name: [] for f in MANIFEST_SCHEMA.fields}
     current = None  # (node, day)
     writers: dict = {}
@@ -259,7 +260,7 @@ def write_location_days(records: DataFrame, fmt: str | Sequence[str], root: str,
 
 def file_bytes(path: str) -> bytes:
     """Read one written file back (used to check exact bytes)."""
-    filesystem, base, _ = _resolve(path)
+    filesystem, base, _ = open_store(path)
     with filesystem.open_input_stream(base, compression=None) as f:
         return f.read()
 
