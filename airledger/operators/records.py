@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions import localtime as lt
-from airledger.operators.zones import usable_zones, zones_with_names
+from airledger.operators.zones import usable_zones
 
 EXPORT_COLUMNS = [
     "location_id", "sensors_id", "location", "datetime", "lat", "lon", "parameter", "units", "value",
@@ -249,6 +249,36 @@ def location_day_coverage(spark: SparkSession, t) -> DataFrame:
                                          dimension_from(spark, t).select("sensors_id", "sensor_nodes_id", "tz")))
 
 
+#: Readings of one site-day that a single task writes.
+PIECE_ROWS = 2_000_000
+
+
+def large_day_pieces(located: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """How to cut site-days of more than ``piece_rows`` readings: ``piece`` and ``pieces`` for each sensor and minute.
+
+    Pieces follow the order of the file, by sensor and time, and hold about ``piece_rows`` readings each.
+    """
+    key = ["sensor_nodes_id", "day"]
+    large = located.groupBy(*key).count().filter(F.col("count") > piece_rows).select(*key)
+    slots = located.join(large, key, "left_semi").groupBy(*key, "sensors_id", _minute("datetime").alias("minute")).count()
+    day = Window.partitionBy(*key)
+    before = F.sum("count").over(day.orderBy("sensors_id", "minute")) - F.col("count")
+    return slots.withColumn("piece", F.floor(before / F.lit(piece_rows)).cast("int")).select(
+        *key, "sensors_id", "minute", "piece", (F.max("piece").over(day) + 1).alias("pieces"))
+
+
+def with_pieces(located: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Located readings with the ``piece`` they belong to and how many ``pieces`` their site-day has; most have one."""
+    one = F.coalesce(F.col("pieces"), F.lit(1)).alias("pieces")
+    return located.withColumn("minute", _minute("datetime")).join(
+        pieces, ["sensor_nodes_id", "day", "sensors_id", "minute"], "left"
+    ).select(*located.columns, F.coalesce("piece", F.lit(0)).alias("piece"), one)
+
+
+def _minute(instant: str) -> Column:
+    return F.date_trunc("minute", F.col(instant))
+
+
 def location_days(spark: SparkSession, t, readings: DataFrame | None = None) -> DataFrame:
     """``sensor_nodes_id, day, records, latest_added`` for every location-day with readings."""
     readings = t.measurements if readings is None else readings
@@ -264,8 +294,3 @@ def utc_day_readings(readings: DataFrame, day) -> DataFrame:
     return readings.filter(
         (F.col("datetime") > lt.instant_lit(lo)) & (F.col("datetime") <= lt.instant_lit(hi))
     )
-
-
-def zone_report(spark: SparkSession, timezones: DataFrame) -> DataFrame:
-    """Every zone row with the name Spark would use and whether it accepts it."""
-    return zones_with_names(spark, timezones)

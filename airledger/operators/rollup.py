@@ -71,17 +71,6 @@ def hourly_rollup(readings: DataFrame, hours: Iterable | None = None) -> DataFra
     )
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine rollup rows of the same (sensor, hour), e.g. from separate arrival batches."""
-    return partials.groupBy("sensors_id", "hour").agg(
-        F.sum("readings").alias("readings"),
-        F.sum("value_count").alias("value_count"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-        F.try_divide(F.sum(F.col("avg_value") * F.col("value_count")), F.sum("value_count")).alias("avg_value"),
-    )
-
-
 def with_day_key(rollup: DataFrame) -> DataFrame:
     return rollup.withColumn("day_key", F.date_format("hour", "yyyyMMdd"))
 

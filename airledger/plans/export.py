@@ -65,6 +65,7 @@ class Publisher:
     work: str | None = None
     as_of: dt.datetime = AS_OF
     complete_at: dt.datetime | None = None
+    piece_rows: int = R.PIECE_ROWS
     store: LedgerStore = field(init=False)
     _runs: int = field(default=0, init=False)
     _run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12], init=False)
@@ -110,10 +111,13 @@ class Publisher:
         if bounds is not None and bounds["lo"] is not None:
             readings = R.pushdown_window(readings, bounds["lo"], bounds["hi"])
         located = R.restrict_to_days(R.located_readings(readings, self.dimension()), wanted)
-        return R.export_projection(
-            located.withColumn("datetime_utc", F.col("datetime")),
-            keep=("sensor_nodes_id", "day", "datetime_utc"),
-        )
+        keep = ("sensor_nodes_id", "day", "datetime_utc")
+        # No site-day can be larger than all readings together; only then is it worth counting them by day.
+        if readings.count() > self.piece_rows:
+            pieces = self._persist(R.large_day_pieces(located, self.piece_rows), "pieces")
+            if not pieces.isEmpty():
+                located, keep = R.with_pieces(located, pieces), (*keep, "piece", "pieces")
+        return R.export_projection(located.withColumn("datetime_utc", F.col("datetime")), keep=keep)
 
     def write(self, wanted: DataFrame) -> DataFrame:
         """Write the wanted location-days; one outcome row per distinct wanted pair.

@@ -83,10 +83,3 @@ def unpublishable_readings(spark: SparkSession, root: str, quarantine: str | Non
     flagged = validation.unpublishable(spark, t)
     validation.write_quarantine(flagged, target)
     return validation.summarise_quarantine(spark.read.parquet(target))
-
-
-def location_day_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Location-days that have publishable readings, with their record counts."""
-    return records.location_days(spark, SourceTables(spark, root)).select(
-        "sensor_nodes_id", "day", "records", F.col("latest_added")
-    )

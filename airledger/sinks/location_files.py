@@ -5,10 +5,15 @@ partitioned on (sensor_nodes_id, day), sorted inside each partition, and streame
 ``mapInArrow``: each task opens a file at every key change (a day may span many batches),
 writes batch by batch, and closes it when the next key starts. Memory per task is one Arrow
 batch, whatever the size of a day. Each file goes to a hidden temporary name first and is
-then renamed, so readers never see half a file; a retried task rewrites the same bytes
+moved to its own when complete, on object stores by a copy. So readers never see half a file,
+and a write that fails leaves the old file as it was; a retried task rewrites the same bytes
 (sorted rows, gzip stamped with mtime 0). The tasks return a manifest row per file:
 ``sensor_nodes_id, day, key, format, records, bytes, write_ms, error, message``.
 
+A site-day with very many readings comes in numbered pieces (see ``operators.records.with_pieces``).
+Different tasks write them as hidden part files, and one then joins these in order: CSV by its
+bytes, gzip as members of one file, Parquet by row groups.
+
 CSV follows the published dialect: a header, CRLF line ends, every non-numeric field quoted
 (nulls become ""), numbers bare in shortest round-trip form.
 """
@@ -19,14 +24,17 @@ import csv
 import functools
 import gzip
 import io
+import itertools
 import time
 import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from airledger.functions import keys as K
 from airledger.operators.records import EXPORT_COLUMNS
@@ -56,6 +64,7 @@ FILE_SCHEMA = pa.schema([
 ])
 
 _SORT_TS = "_instant"
+_COPY_BYTES = 1 << 22
 
 
 def _csv_bytes(table: pa.Table, header: bool) -> bytes:
@@ -75,27 +84,29 @@ def _csv_bytes(table: pa.Table, header: bool) -> bytes:
     return buf.getvalue().encode("utf-8")
 
 
+def _hidden(path: str, ending: str) -> str:
+    folder, name = path.rsplit("/", 1)
+    return f"{folder}/.{name}.{ending}"
+
+
 class _FileWriter:
-    """Writes one location-day file in one format to a pyarrow file system."""
+    """Writes one location-day file, or the first or a later part of one, in one format to a pyarrow file system."""
 
-    def __init__(self, fs, path: str, fmt: str, atomic: bool):
+    def __init__(self, fs, path: str, fmt: str, header: bool = True):
         self.fs = fs
         self.path = path
         self.fmt = fmt
-        self.atomic = atomic
-        self.tmp = f"{path.rsplit('/', 1)[0]}/.{path.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp" if atomic else path
+        self.tmp = _hidden(path, f"{uuid.uuid4().hex}.tmp")
         parent = path.rsplit("/", 1)[0]
         fs.create_dir(parent, recursive=True)
         self.raw = fs.open_output_stream(self.tmp, compression=None)
         self.rows = 0
-        self.first = True
+        self.header = header
         if fmt == "csv.gz":
             self.sink = gzip.GzipFile(filename="", mode="wb", fileobj=self.raw, mtime=0)
         elif fmt == "csv":
             self.sink = self.raw
         else:
-            import pyarrow.parquet as pq
-
             self.sink = pq.ParquetWriter(self.raw, FILE_SCHEMA)
 
     def write(self, table: pa.Table) -> None:
@@ -103,16 +114,15 @@ class _FileWriter:
         if self.fmt == "parquet":
             self.sink.write_table(table)
         else:
-            self.sink.write(_csv_bytes(table, header=self.first))
-        self.first = False
+            self.sink.write(_csv_bytes(table, header=self.header))
+        self.header = False
         self.rows += table.num_rows
 
     def close(self) -> int:
         self.sink.close()
         if self.sink is not self.raw:
             self.raw.close()
-        if self.atomic:
-            self.fs.move(self.tmp, self.path)
+        self.fs.move(self.tmp, self.path)
         return self.fs.get_file_info(self.path).size
 
     def abort(self) -> None:
@@ -124,22 +134,20 @@ class _FileWriter:
             self.raw.close()
         except Exception:
             pass
-        if self.atomic:
-            try:
-                self.fs.delete_file(self.tmp)
-            except Exception:
-                pass
+        try:
+            self.fs.delete_file(self.tmp)
+        except Exception:
+            pass
 
 
 def open_store(root: str):
-    """The file system of a folder or URI, the path within it, and whether it renames files at once."""
+    """The file system of a folder or URI, and the path within it."""
     from pyarrow import fs as pafs
 
     for scheme in ("s3a://", "s3n://"):  # Hadoop's names for the same store
         root = root.replace(scheme, "s3://", 1) if root.startswith(scheme) else root
     filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else f"file://{root}")
-    atomic = filesystem.type_name in ("local", "hdfs")
-    return filesystem, base.rstrip("/"), atomic
+    return filesystem, base.rstrip("/")
 
 
 def _error_fields(exc: BaseException) -> tuple[str, str]:
@@ -150,17 +158,20 @@ def _error_fields(exc: BaseException) -> tuple[str, str]:
     return str(code), str(exc)
 
 
-def _write_partition(batches, fmts: tuple[str, ...], root: str, key_root: str):
-    """Write every (node, day) run of the sorted batches once per format in ``fmts``."""
-    filesystem, base, atomic = open_store(root)
-    out = {f.name: [] for f in MANIFEST_SCHEMA.fields}
-    current = None  # (node, day)
+_PIECE_SCHEMA = T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("piece", T.IntegerType()), T.StructField("pieces", T.IntegerType())])
+
+
+def _write_partition(batches, fmts: tuple[str, ...], root: str, key_root: str, run: str):
+    """Write every (node, day, piece) run of the sorted batches once per format in ``fmts``."""
+    filesystem, base = open_store(root)
+    out = {f.name: [] for f in _PIECE_SCHEMA.fields}
+    current = None  # (node, day, piece, pieces)
     writers: dict = {}
     failed: dict = {}
     started = 0.0
 
     def finish():
-        node, day = current
+        node, day, piece, pieces = current
         elapsed = int(round((time.time() - started) * 1000))
         for fmt in fmts:
             writer = writers.get(fmt)
@@ -185,20 +196,21 @@ def _write_partition(batches, fmts: tuple[str, ...], root: str, key_root: str):
             out["write_ms"].append(elapsed)
             out["error"].append(error)
             out["message"].append(message)
+            out["piece"].append(piece)
+            out["pieces"].append(pieces)
         writers.clear()
         failed.clear()
 
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        nodes = batch.column("sensor_nodes_id").to_pylist()
-        days = batch.column("day").to_pylist()
+        keys = list(zip(*(batch.column(c).to_pylist() for c in ("sensor_nodes_id", "day", "piece", "pieces"))))
         start = 0
         n = batch.num_rows
         while start < n:
-            key = (nodes[start], days[start])
+            key = keys[start]
             end = start + 1
-            while end < n and nodes[end] == key[0] and days[end] == key[1]:
+            while end < n and keys[end] == key:
                 end += 1
             if key != current:
                 if current is not None:
@@ -207,8 +219,10 @@ def _write_partition(batches, fmts: tuple[str, ...], root: str, key_root: str):
                 started = time.time()
                 for fmt in fmts:
                     try:
-                        writers[fmt] = _FileWriter(filesystem, f"{base}/{_relative_key(key[0], key[1], fmt)}",
-                                                   fmt, atomic)
+                        path = f"{base}/{_relative_key(key[0], key[1], fmt)}"
+                        if key[3] > 1:
+                            path = _part(path, run, key[2])
+                        writers[fmt] = _FileWriter(filesystem, path, fmt, header=key[2] == 0)
                     except Exception as exc:
                         failed[fmt] = _error_fields(exc)
             piece = pa.Table.from_batches([batch.slice(start, end - start)])
@@ -221,11 +235,66 @@ def _write_partition(batches, fmts: tuple[str, ...], root: str, key_root: str):
             start = end
     if current is not None:
         finish()
-    yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-        ("sensor_nodes_id", pa.int64()), ("day", pa.date32()), ("key", pa.string()), ("format", pa.string()),
-        ("records", pa.int64()), ("bytes", pa.int64()), ("write_ms", pa.int64()), ("error", pa.string()),
-        ("message", pa.string()),
-    ]))
+    yield pa.RecordBatch.from_pydict(out, schema=_PIECE_ARROW)
+
+
+_PIECE_ARROW = to_arrow_schema(_PIECE_SCHEMA)
+
+
+def _part(path: str, run: str, piece: int) -> str:
+    return _hidden(path, f"{run}.part-{piece:06d}")
+
+
+def _join_parts(fs, path: str, fmt: str, parts: list[str]) -> int:
+    """Join the part files in order into the file at ``path``, then remove them; its size.
+
+    A task that is run again after the parts are gone finds the file complete.
+    """
+    if fs.get_file_info(parts[0]).type.name == "File":
+        whole = _FileWriter(fs, path, fmt if fmt == "parquet" else "csv")  # packed parts are copied as they are
+        try:
+            for part in parts:
+                if fmt == "parquet":
+                    with fs.open_input_file(part) as source:
+                        rows = pq.ParquetFile(source)
+                        for group in range(rows.num_row_groups):
+                            whole.sink.write_table(rows.read_row_group(group))
+                else:
+                    with fs.open_input_stream(part, compression=None) as source:
+                        while chunk := source.read(_COPY_BYTES):
+                            whole.sink.write(chunk)
+            whole.close()
+        except Exception:
+            whole.abort()
+            raise
+        for part in parts:  # the first one first: once it is gone, the file is known to be complete
+            fs.delete_file(part)
+    return fs.get_file_info(path).size
+
+
+def _join_partition(batches, root: str, run: str):
+    """Join the parts of each file, whose manifest rows follow each other by piece, and pass on the rows of whole files."""
+    filesystem, base = open_store(root)
+
+    def joined(rows: list[dict]) -> dict:
+        first = rows[0]
+        if first["pieces"] == 1:
+            return first
+        total = {c: None if any(r["error"] for r in rows) else sum(r[c] for r in rows) for c in ("records", "write_ms")}
+        broken = next((r for r in rows if r["error"]), None)
+        if broken:
+            return broken | total
+        path = f"{base}/{_relative_key(first['sensor_nodes_id'], first['day'], first['format'])}"
+        try:
+            size = _join_parts(filesystem, path, first["format"], [_part(path, run, r["piece"]) for r in rows])
+            return first | total | {"bytes": size}
+        except Exception as exc:
+            error, message = _error_fields(exc)
+            return first | {"key": None, "records": None, "bytes": None, "error": error, "message": message}
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, same in itertools.groupby(rows, key=lambda r: (r["sensor_nodes_id"], r["day"], r["format"])):
+        yield pa.RecordBatch.from_pylist([joined(list(same))], schema=_PIECE_ARROW)
 
 
 def _relative_key(node: int, day, fmt: str) -> str:
@@ -238,7 +307,8 @@ def write_location_days(records: DataFrame, fmt: str | Sequence[str], root: str,
     """Write one file per (sensor_nodes_id, day) of ``records`` under ``root``; lazy manifest.
 
     ``records`` carries ``sensor_nodes_id``, ``day``, the nine published columns and the
-    reading instant ``datetime_utc`` used for ordering. ``fmt`` is one format or several;
+    reading instant ``datetime_utc`` used for ordering. If it also has ``piece`` and ``pieces``,
+    the pieces of a site-day are written side by side and then joined. ``fmt`` is one format or several;
     several are written from the same shuffle, one manifest row per file. ``key_root`` is
     the URI prefix recorded in the manifest (defaults to ``root``). Nothing is written until
     the manifest is computed, and computing it twice writes twice, so persist it once.
@@ -247,20 +317,27 @@ def write_location_days(records: DataFrame, fmt: str | Sequence[str], root: str,
     for one in fmts:
         K.check_format(one)
     key_root = (key_root or root).rstrip("/")
-    cols = ["sensor_nodes_id", "day", *EXPORT_COLUMNS, F.col("datetime_utc").alias(_SORT_TS)]
-    rows = records.select(*cols)
-    rows = rows.repartition(partitions, "sensor_nodes_id", "day") if partitions else rows.repartition(
-        "sensor_nodes_id", "day")
+    whole = "piece" not in records.columns
+    place = [F.lit(0).alias("piece"), F.lit(1).alias("pieces")] if whole else ["piece", "pieces"]
+    rows = records.select("sensor_nodes_id", "day", *place, *EXPORT_COLUMNS, F.col("datetime_utc").alias(_SORT_TS))
+    by = ["sensor_nodes_id", "day"] if whole else ["sensor_nodes_id", "day", "piece"]
+    rows = rows.repartition(partitions, *by) if partitions else rows.repartition(*by)
     ordered = rows.sortWithinPartitions(
-        "sensor_nodes_id", "day", "sensors_id", _SORT_TS, "value", "lat", "lon", "location", "parameter", "units"
+        *by, "sensors_id", _SORT_TS, "value", "lat", "lon", "location", "parameter", "units"
     ).drop(_SORT_TS)
-    fn = functools.partial(_write_partition, fmts=fmts, root=root, key_root=key_root)
-    return ordered.mapInArrow(fn, MANIFEST_SCHEMA)
+    run = uuid.uuid4().hex
+    manifest = ordered.mapInArrow(
+        functools.partial(_write_partition, fmts=fmts, root=root, key_root=key_root, run=run), _PIECE_SCHEMA)
+    if not whole:
+        files = ["sensor_nodes_id", "day", "format"]
+        manifest = manifest.repartition(*files).sortWithinPartitions(*files, "piece").mapInArrow(
+            functools.partial(_join_partition, root=root, run=run), _PIECE_SCHEMA)
+    return manifest.select(*MANIFEST_SCHEMA.fieldNames())
 
 
 def file_bytes(path: str) -> bytes:
     """Read one written file back (used to check exact bytes)."""
-    filesystem, base, _ = open_store(path)
+    filesystem, base = open_store(path)
     with filesystem.open_input_stream(base, compression=None) as f:
         return f.read()
 
@@ -270,8 +347,6 @@ def decode(data: bytes, fmt: str):
     import pandas as pd
 
     if fmt == "parquet":
-        import pyarrow.parquet as pq
-
         return pq.read_table(io.BytesIO(data)).to_pandas()
     if fmt == "csv.gz":
         data = gzip.decompress(data)

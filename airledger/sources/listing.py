@@ -44,7 +44,7 @@ def list_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
 
-        store, base, _ = open_store(folder)
+        store, base = open_store(folder)
         for batch in batches:
             for parent in batch.column(0).to_pylist():
                 found = store.get_file_info(pafs.FileSelector(f"{base}/{parent}"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.operators import ledger as L
-from airledger.operators import rollup
+from airledger.operators import records, rollup
 from airledger.plans import export, maintenance
 from airledger.sources.tables import SCHEMAS, SourceTables
 from tests import tiny
@@ -41,6 +41,22 @@ def test_pending_run_writes_files_then_ledger(spark, root, scratch):
     assert pub.export_pending().count() == 0
 
 
+def test_large_days_are_written_in_pieces(spark, root, scratch):
+    t, written = SourceTables(spark, root), []
+    for rows in (1, 2, 1000):
+        pub = export.Publisher(spark, t, fmt="csv", root=f"{scratch}/{rows}", work=f"{scratch}/work{rows}", as_of=AS_OF, piece_rows=rows)
+        pub.export_pending()
+        written.append({os.path.basename(p): open(p, "rb").read() for p in _files(f"{scratch}/{rows}")})
+    assert written[0] == written[1] == written[2] and len(written[0]) == 2
+    located = spark.createDataFrame([(1, dt.date(2024, 1, 1), i % 3, dt.datetime(2024, 1, 1, i // 60, i % 60)) for i in range(900)],
+                                    "sensor_nodes_id long, day date, sensors_id long, datetime timestamp")
+    pieces = records.with_pieces(located, records.large_day_pieces(located, 100)).groupBy("piece", "pieces").agg(
+        F.count("*").alias("n"), F.min(F.struct("sensors_id", "datetime")).alias("lo"), F.max(F.struct("sensors_id", "datetime")).alias("hi"))
+    rows = sorted(pieces.collect())
+    assert [(r.piece, r.pieces, r.n) for r in rows] == [(i, 9, 100) for i in range(9)]
+    assert all(a.hi < b.lo for a, b in zip(rows, rows[1:]))
+
+
 def test_late_reading_rewrites_only_its_file(spark, root, scratch):
     t = SourceTables(spark, root)
     pub = export.Publisher(spark, t, fmt="csv", root=f"{scratch}/out", work=f"{scratch}/work", as_of=AS_OF)

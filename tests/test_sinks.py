@@ -4,6 +4,7 @@ import datetime as dt
 import gzip
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -92,3 +93,47 @@ def test_several_formats_from_one_pass(spark, scratch):
             assert (pair.records, pair.bytes, pair.error) == (r.records, r.bytes, None)
             assert file_bytes(pair.key) == file_bytes(r.key)
     assert len(decode(file_bytes(both[(7, "csv")].key), "csv")) == 2
+
+
+def _in_pieces(spark, records):
+    """The three readings of site 10 in three pieces, in the order of the file."""
+    pieces = [(10, 1, dt.datetime(2024, 3, 10, 5, 15), 0, 3), (10, 1, dt.datetime(2024, 3, 10, 5, 30), 1, 3),
+              (10, 2, dt.datetime(2024, 3, 10, 6), 2, 3), (11, 3, dt.datetime(2024, 3, 10, 0, 15), 0, 1)]
+    return records.join(spark.createDataFrame(
+        pieces, "sensor_nodes_id long, sensors_id long, datetime_utc timestamp, piece int, pieces int"),
+        ["sensor_nodes_id", "sensors_id", "datetime_utc"])
+
+
+def test_pieces_make_one_file(spark, scratch):
+    from airledger.sinks.location_files import decode, file_bytes
+
+    formats = ["csv", "csv.gz", "parquet"]
+    whole = {(m.sensor_nodes_id, m.format): m for m in write_location_days(_records(spark), formats, f"{scratch}/whole").collect()}
+    parts = write_location_days(_in_pieces(spark, _records(spark)), formats, f"{scratch}/parts").collect()
+    assert sorted((m.sensor_nodes_id, m.format, m.records, m.error) for m in parts) == sorted((*k, m.records, None) for k, m in whole.items())
+    for m in parts:
+        data, one = file_bytes(m.key), file_bytes(whole[m.sensor_nodes_id, m.format].key)
+        assert len(data) == m.bytes and decode(data, m.format).equals(decode(one, m.format))
+        if m.format == "csv":
+            assert data == one
+    assert pq.ParquetFile(f"{scratch}/parts/records/parquet/locationid=10/year=2024/month=03/location-10-20240310.parquet").num_row_groups == 3
+    assert not [n for d, _, names in os.walk(f"{scratch}/parts") for n in names if n.startswith(".") and not n.endswith(".crc")]
+
+
+def test_a_write_that_fails_midway_leaves_the_old_file(spark, scratch):
+    from airledger.sinks.location_files import FILE_SCHEMA, _write_partition
+
+    day = dt.date(2024, 3, 10)
+
+    def batch(value, kind):
+        row = {"sensor_nodes_id": 10, "day": day, "piece": 0, "pieces": 1, "location_id": 10, "value": value}
+        columns = {n: pa.array([row.get(n)], kind if n == "value" else None) for n in ["sensor_nodes_id", "day", "piece", "pieces", *FILE_SCHEMA.names]}
+        return pa.RecordBatch.from_pydict(columns)
+
+    for fmt in ("csv", "csv.gz", "parquet"):
+        write = lambda *batches: [r for m in _write_partition(iter(batches), (fmt,), scratch, scratch, "run") for r in m.to_pylist()]
+        key = write(batch(1.0, pa.float64()))[0]["key"]
+        before = open(key, "rb").read()
+        failed = write(batch(2.0, pa.float64()), batch("no number", pa.string()))[0]
+        assert failed["error"] and failed["key"] is None and open(key, "rb").read() == before
+        assert os.listdir(os.path.dirname(key)) == [os.path.basename(key)]
