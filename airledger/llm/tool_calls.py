@@ -47,12 +47,13 @@ def pair_calls(calls: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def order_calls(calls: DataFrame) -> DataFrame:
-    """``key`` and ``step``: 0, or one more than the latest call that this one needs.
+    """``key`` and ``step``: 0, or one more than the latest call that this one needs; null for calls in a circle and those that wait for them.
 
     ``calls`` has the ``key`` of each call and the ids it ``needs``. An id that was used again means the latest turn
-    up to the call's own, and the first call there. Needs that name no call of the same chat are left aside. Calls that need each other in a
-    circle, and those that wait for them, have no step. Each round places the calls of one
-    step, and its table is saved, so the rounds are as many as the longest chain has calls.
+    up to the call's own, and the first call there. Needs that name no call of the same chat are left aside.
+
+    Each round lets every call that waits for a single other one wait for what that one waits for instead,
+    and adds the steps between. So the way left halves, and rounds grow with the logarithm of the longest chain.
     """
     known = calls.select("key")
     needs = calls.select("key.conv_id", F.explode("needs").alias("call_id"), F.col("key.asked").alias("at"), F.col("key").alias("user"))
@@ -62,16 +63,58 @@ def order_calls(calls: DataFrame) -> DataFrame:
     named = known.filter("key.n = 1").select("key.*").join(named, _ID, "left_semi").select(*_ID, F.col("asked").alias("at"), F.lit(1).alias("side"))
     needs = named.unionByName(needs, allowMissingColumns=True).withColumn("asked", _asked(F.when(F.col("side") == 1, F.col("at")), "at", "side"))
     needs = needs.filter("user is not null and asked is not null").withColumn("n", F.lit(1))
-    waits = saved(needs.select("user", F.struct(*_KEY).alias("key")), "tool-needs")
-    users = lambda rows: rows.select(F.col("user").alias("key")).distinct()
-    placed = newest = saved(known.join(users(waits), "key", "left_anti").withColumn("step", F.lit(0)), "tool-steps")
-    step = 0
-    while not newest.isEmpty():
-        step += 1
-        unmet = saved(waits.join(newest, "key", "left_anti"), "tool-needs")
-        newest = saved(users(waits).join(users(unmet), "key", "left_anti").withColumn("step", F.lit(step)), "tool-steps")
-        placed, waits = placed.union(newest), unmet
-    return placed
+    waits = _simplified(saved(needs.select(F.col("user").alias("key"), F.struct(*_KEY).alias("on")), "tool-needs"))
+    most = calls.count()
+    state = known.join(waits, "key", "left").select("key", F.lit(0).cast("long").alias("least"), F.coalesce("waits", F.array()).alias("waits"))
+    before = None
+    while True:
+        state = saved(state, "tool-steps")
+        left = state.filter("size(waits) > 0").agg(F.bit_xor(F.xxhash64("key", "waits"))).first()[0]
+        if left is None or left == before:  # all are placed, or those left wait for each other in several ways
+            break
+        before, state = left, _nearer(state, most)
+    placed = (F.size("waits") == 0) & (F.col("least") <= most)
+    return state.select("key", F.when(placed, F.col("least").cast("int")).alias("step"))
+
+
+def _simplified(waits: DataFrame) -> DataFrame:
+    """``key`` and ``waits``, the calls it waits for, each as ``on`` and ``steps``, without those that do not matter for the order.
+
+    Calls with the same needs have the same step, so one of them stands for all. A need that the latest
+    need has itself comes earlier anyway. So calls that use all results of the last turn, or of all turns, wait for one call only.
+    """
+    alike = waits.groupBy("key").agg(F.array_sort(F.collect_set("on")).alias("all"))
+    first = alike.groupBy("all").agg(F.min("key").alias("first"))
+    first = alike.join(first, "all").select(F.col("key").alias("on"), "first")
+    waits = waits.join(first, "on", "left").select("key", F.coalesce("first", "on").alias("on")).distinct()
+    waits = saved(waits, "tool-needs")
+    latest = waits.groupBy("key").agg(F.max_by("on", F.struct("on.asked", "on")).alias("latest"))
+    implied = waits.filter("key <> on").select(F.col("key").alias("latest"), "on")
+    waits = waits.join(latest, "key").join(implied, ["latest", "on"], "left_anti")
+    return waits.groupBy("key").agg(F.collect_list(F.struct("on", F.lit(1).cast("long").alias("steps"))).alias("waits"))
+
+
+def _nearer(state: DataFrame, most: int) -> DataFrame:
+    """The calls with what is known after another round: ``least``, the steps before them so far, and what they wait for.
+
+    A way of more than ``most`` steps goes in a circle; it counts as one more than that.
+    """
+    waits = state.select(F.col("key").alias("user"), F.explode("waits").alias("w")).select("user", "w.*")
+    on = state.select(F.col("key").alias("on"), F.col("least").alias("on_least"), F.col("waits").alias("next"))
+    single, done = F.get("next", F.lit(0)), F.size("next") == 0
+    steps = F.when(F.size("next") == 1, F.col("steps") + single["steps"]).otherwise(F.col("steps"))
+    endless = steps > most
+    moved = waits.join(on, "on").select(
+        "user",
+        F.when(~done & ~endless, F.when(F.size("next") == 1, single["on"]).otherwise(F.col("on"))).alias("on"),
+        steps.alias("steps"),
+        F.when(endless, most + 1).otherwise(F.least(F.col("on_least") + F.col("steps"), F.lit(most + 1))).alias("found"),
+    )
+    moved = moved.groupBy("user", "on").agg(F.max("steps").alias("steps"), F.max("found").alias("found"))
+    waiting = F.collect_list(F.when(F.col("on").isNotNull(), F.struct("on", "steps")))
+    moved = moved.groupBy(F.col("user").alias("key")).agg(F.max("found").alias("found"), F.array_sort(waiting).alias("now"))
+    return state.join(moved, "key", "left").select(
+        "key", F.greatest("least", "found").alias("least"), F.coalesce("now", F.array()).alias("waits"))
 
 
 def argument_problems(arguments: Column, parameters: Column) -> Column:

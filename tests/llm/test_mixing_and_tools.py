@@ -1,9 +1,10 @@
 import json
 import os
+import random
 
 import corpus_pipeline
 from airledger.llm.mixing import mix_sources, sized_documents, source_budgets
-from airledger.llm.tool_calls import link_tool_calls
+from airledger.llm.tool_calls import link_tool_calls, order_calls
 from tests.llm.rows import documents
 
 
@@ -98,6 +99,31 @@ def test_tool_calls_that_use_an_id_again(spark):
     ]
 
 
+def plain_steps(needs):
+    """The step of each call by placing calls again and again; those left over have none."""
+    steps = {}
+    while ready := {c for c, on in needs.items() if c not in steps and all(o in steps for o in on)}:
+        steps |= {c: max((steps[o] + 1 for o in needs[c]), default=0) for c in ready}
+    return {c: steps.get(c) for c in needs}
+
+
+def test_steps_of_long_and_tangled_chats(spark):
+    """Needs made up for the test: chains, ladders, all earlier calls, random ones with and without circles."""
+    rng = random.Random(4)
+    chats = {
+        "chain": {i: [i - 1] if i else [] for i in range(300)},
+        "ladder": {i: [j for j in (i // 2 * 2 - 2, i // 2 * 2 - 1) if j >= 0] for i in range(200)},
+        "all": {i: list(range(i)) for i in range(30)},
+        "circle": {i: [(i + 1) % 7] for i in range(7)} | {7: [3], 8: [], 9: [7, 8]},
+        "knot": {0: [1, 2], 1: [2, 0], 2: [0, 1], 3: [0], 4: []},
+        **{f"random {n}": {i: rng.sample(range(40) if n > 5 else range(i), min(rng.randrange(4), i)) for i in range(40)} for n in range(10)},
+    }
+    rows = [((chat, str(i), i, 1), [str(o) for o in on]) for chat, needs in chats.items() for i, on in needs.items()]
+    calls = spark.createDataFrame(rows, "key struct<conv_id:string,call_id:string,asked:long,n:int>, needs array<string>")
+    found = {(r.key.conv_id, int(r.key.call_id)): r.step for r in order_calls(calls).collect()}
+    assert found == {(chat, i): step for chat, needs in chats.items() for i, step in plain_steps(needs).items()}
+
+
 def test_pipeline_stages_keep_columns_and_take_odd_rows(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     for docs in (documents(spark), documents(spark).limit(0)):
