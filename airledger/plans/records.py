@@ -6,7 +6,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airledger.defaults import AS_OF, SAMPLE_DAY, SAMPLE_NODE
 from airledger.operators import inventory, records, validation, zones
