@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from airledger.llm.texts import SPACES, map_texts
 
 LONG = 200
-#: Words kept, a few dozen MB. Python workers outlive their tasks, and so does this.
-_CACHED = 75_000
+#: Words kept twice over, a few dozen MB in all. Python workers outlive their tasks, and so does this.
+_CACHED = 100_000
 #: White space and what follows it. No token crosses from a letter to white space, so these encode on their own.
 _CHUNKS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 _NONE = 1 << 40
@@ -79,8 +79,7 @@ class BytePairTokenizer:
         self._words = regex.compile(_SPLIT)
         longest_first = sorted(self.special, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})") if longest_first else None
-        self._chunks: dict[str, bytes] = {}
-        self._known: dict[str, bytes] = {}
+        self._known, self._older = {}, {}
 
     def encode(self, text: str) -> bytes:
         """The ids as unsigned 32-bit little-endian integers, one after the other.
@@ -103,17 +102,31 @@ class BytePairTokenizer:
         return self._bytes[at].tobytes().decode("utf-8", "replace")
 
     def _encode_words(self, text: str) -> bytes:
-        return b"".join([self._chunks.get(c) or self._encode_chunk(c) for c in _CHUNKS.findall(text)])
+        known = self._known.get
+        return b"".join([known(c) or self._encode_chunk(c) for c in _CHUNKS.findall(text)])
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        words = self._words.findall(chunk)
-        packed = b"".join([self._known.get(w) or self._encode_word(w) for w in words])
-        return _remember(self._chunks, chunk, packed)
+        """The ids of a chunk that was not met lately. Most chunks are single words, so both are kept in one place."""
+        packed = self._older.get(chunk)
+        if packed is None:
+            words = self._words.findall(chunk)
+            if len(words) == 1:
+                packed = self._encode_word(chunk)
+            else:
+                packed = b"".join([self._known.get(w) or self._encode_chunk(w) for w in words])
+        return self._remember(chunk, packed)
 
     def _encode_word(self, word: str) -> bytes:
         parts = [self._letters[b] for b in word.encode()]
-        parts = self._scan(parts) if len(parts) <= LONG else self._queue(parts)
-        return _remember(self._known, word, array("I", parts).tobytes())
+        return array("I", self._scan(parts) if len(parts) <= LONG else self._queue(parts)).tobytes()
+
+    def _remember(self, text: str, packed: bytes) -> bytes:
+        """Keep the ids of a text; once enough are kept, those not met since the last time are forgotten."""
+        if len(text) <= LONG:
+            if len(self._known) >= _CACHED:
+                self._known, self._older = {}, self._known
+            self._known[text] = packed
+        return packed
 
     def _scan(self, parts: list[int]) -> list[int]:
         """The ids that a word's bytes merge into. ``pairs[i]`` is the rank of parts i and i + 1."""
@@ -154,14 +167,6 @@ class BytePairTokenizer:
         return [p for p in parts if p >= 0]
 
 
-def _remember(known: dict[str, bytes], text: str, packed: bytes) -> bytes:
-    if len(text) <= LONG:
-        if len(known) >= _CACHED:
-            known.clear()
-        known[text] = packed
-    return packed
-
-
 @lru_cache(maxsize=1)
 def tokenizer_of(vocabulary: Vocabulary) -> BytePairTokenizer:
     """The tokenizer, with the words it has met; a Python worker keeps it for its later tasks."""
