@@ -30,6 +30,7 @@ from airledger.functions import keys as K
 from airledger.functions import localtime as lt
 from airledger.operators import ledger as L
 from airledger.operators import records as R
+from airledger.operators.digests import changed_files, day_digests
 from airledger.session import new_run_dir, utc_session
 from airledger.sinks import folders
 from airledger.sinks.ledger_store import LedgerStore
@@ -302,3 +303,22 @@ def location_day_file_bytes(spark: SparkSession, root: str, out: str | None = No
     # One scan and one shuffle write every format of each day.
     manifest = pub._persist(write_location_days(rows, FORMATS, pub.root, pub.key_root), "manifests")
     return manifest.select(*KEY, "format", "key", "records", "bytes")
+
+
+def location_day_file_digest(spark: SparkSession, root: str, previous=AS_OF - dt.timedelta(days=6, hours=12),
+                             out: str | None = None) -> DataFrame:
+    """Which site-day files a publication of all readings changes against one made at ``previous``.
+
+    The digests of both publications are kept under ``out``, which must be a new folder, for later comparisons.
+    """
+    t = SourceTables(spark, root)
+    target = (out or new_run_dir(spark, "digests")).rstrip("/")
+    dimension = R.dimension_from(spark, t)
+
+    def publication(name: str, readings: DataFrame) -> DataFrame:
+        digests = day_digests(R.export_projection(R.located_readings(readings, dimension)))
+        digests.write.parquet(f"{target}/{name}")
+        return spark.read.schema(digests.schema).parquet(f"{target}/{name}")
+
+    earlier = publication("earlier", t.measurements.filter(F.col("added_on") <= lt.instant_lit(previous)))
+    return changed_files(earlier, publication("later", t.measurements))
