@@ -47,6 +47,9 @@ def _hasher(used: np.ndarray | None = None) -> Callable[[str], np.ndarray]:
 
     return of
 
+#: The log odds of every text if there are no labels to learn from, about one in twenty.
+UNTRAINED = -3.0
+
 
 class FactorizationMachine:
     """Weights and vectors of terms. Only terms that the classes use differently have any."""
@@ -69,7 +72,9 @@ class FactorizationMachine:
     def _learn(self, terms: list[np.ndarray], labels: np.ndarray, rounds: int, rng: np.random.Generator) -> None:
         """Gradient steps over batches; each weight's steps shrink with the gradients that it has seen."""
         seen_w, seen_v, rate, decay = np.full(BUCKETS, 1e-2), np.full((BUCKETS, FACTORS), 1e-2), 0.1, 1e-4
-        for _ in range(rounds):
+        if not terms:
+            self.bias = UNTRAINED
+        for _ in range(rounds if terms else 0):
             for rows in np.array_split(rng.permutation(len(terms)), max(1, len(terms) // 256)):
                 sizes = np.array([len(terms[r]) for r in rows], int)
                 at = np.concatenate([np.zeros(0, np.int32), *(terms[r] for r in rows)])

@@ -45,8 +45,9 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     sized = sized_documents(docs, spark.read.parquet(f"{root}/labels.parquet"))
     copies = mix_sources(sized).filter("copies > 0").select(F.col("doc_id").alias("used"), "copies").dropDuplicates(["used"])
     copies = saved(copies, "mix-copies").hint("shuffle_hash")  # it grows with the corpus, so it is not broadcast
-    used = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("used")))
-    return used.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"))  # documents may have columns of any name
+    used = whole.join(copies, F.col("doc.doc_id").eqNullSafe(F.col("used")))
+    return used.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -2,6 +2,8 @@ import json
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from airledger.llm.mixing import mix_sources, sized_documents, source_budgets
 from airledger.llm.tool_calls import link_tool_calls, order_calls
@@ -51,6 +53,14 @@ def test_mix_of_odd_rows(spark):
     assert mix_sources(sized_documents(documents(spark).limit(0), labels)).collect() == []
 
 
+def test_mix_stage_repeats_whole_rows_whatever_their_columns(spark, data_dir):
+    docs = documents(spark).withColumns({"copies": F.lit("own"), "used": F.lit(1), "doc": F.lit("x")}).filter("text is not null")
+    mixed = corpus_pipeline.mix(spark, docs, os.path.join(data_dir, "sf0.001"))
+    assert mixed.columns == docs.columns
+    rows, given = mixed.collect(), set(docs.collect())
+    assert rows and set(rows) <= given and max(map(rows.count, rows)) <= 3
+
+
 def test_tool_calls(spark):
     """Calls and results made up for the test: a chain, a circle, wrong arguments, a repeated id, a lost result."""
     calls = spark.createDataFrame(

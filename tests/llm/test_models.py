@@ -90,3 +90,10 @@ def test_unusable_vectors_take_no_part(spark):
     rows = neighbours.nearest_neighbours(vectors(spark, odd), F.lit(True)).collect()
     assert {(r.query_id, r.vec_id) for r in rows} == {(a, b) for a in (0, 8, 9) for b in (0, 8, 9) if a != b}
     assert neighbours.nearest_neighbours(vectors(spark, odd).limit(0), F.lit(True)).collect() == []
+
+
+def test_toxicity_without_labels(spark):
+    labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
+    docs = documents(spark)
+    scores = [r.score for r in toxicity.score_toxicity(docs, toxicity.train(docs, labels)).collect()]
+    assert len(scores) == docs.count() and all(0 < s < 0.5 for s in scores)
