@@ -92,16 +92,13 @@ def _signer(size: int, bands: int, rows: int) -> Callable[[str], tuple]:
 
 
 def _set_maker(size: int) -> Callable[[str], tuple]:
-    """A function that gives a text's key and its whole set, with 32 bits for each sequence.
-
-    Half the bits halve what is shuffled. Two sequences that share them, about one pair of
-    texts in ten thousand has such, can only make texts look more alike, so no link is lost.
-    """
+    """A function that gives a text's key and its whole set, with all 64 bits of each sequence."""
     shingles = _shingler(size)
 
     def make(text: str) -> tuple:
         found = shingles(text)
-        return xxhash.xxh3_128_digest(found.tobytes()), np.unique((found >> np.uint64(32)).astype(np.uint32)).tobytes()
+        packed = found.tobytes()
+        return xxhash.xxh3_128_digest(packed), packed
 
     return make
 
@@ -113,7 +110,7 @@ def _compare(similarity: float) -> Callable[[pa.Table], pa.Table]:
         band, own = group["band"][0].as_py(), group["own"].to_numpy()
         keys = np.stack(group["bands"].to_numpy())
         copies = group["copies"].to_numpy()
-        sets = [np.frombuffer(s.as_buffer(), np.uint32) for s in group["shingles"].combine_chunks()]
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"].combine_chunks()]
         sizes = np.array([len(s) for s in sets])
         _, codes, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes, kind="stable")]

@@ -70,6 +70,13 @@ def test_few_long_texts_in_several_chunks(spark, monkeypatch):
     assert {r.doc_id: (r.class_id, r.n_links) for r in rows} == brute_force(texts)
 
 
+def test_long_texts_at_the_limit(spark):
+    """Texts that share exactly 40,000 of 50,000 made-up sequences, two of which agree in half of their hash."""
+    words = [f"6w{i}" for i in range(50_004)]
+    rows = near.near_copies(documents(spark, [" ".join(words), " ".join(words[:40_004])]), recall=0.999999).collect()
+    assert [(r.class_id, r.n_links) for r in rows] == [(0, 1)] * 2
+
+
 def test_bands_reach_the_recall():
     bands, rows = near.choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= 128
