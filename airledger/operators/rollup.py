@@ -56,21 +56,36 @@ def restrict_hours(readings: DataFrame, hours: Iterable | None) -> DataFrame:
 
 def hourly_rollup(readings: DataFrame, hours: Iterable | None = None) -> DataFrame:
     """Count, valid-value count, min, max and mean per sensor and hour-ending bucket."""
+    return _aggregated(restrict_hours(readings, hours).withColumn("hour", hour_ending(F.col("datetime"))))
+
+
+def _aggregated(readings: DataFrame, *first: Column) -> DataFrame:
     valid = F.when(~F.isnan("value"), F.col("value"))
-    return (
-        restrict_hours(readings, hours)
-        .withColumn("hour", hour_ending(F.col("datetime")))
-        .groupBy("sensors_id", "hour")
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.count(valid).alias("value_count"),
-            F.min(valid).alias("min_value"),
-            F.max(valid).alias("max_value"),
-            F.avg(valid).alias("avg_value"),
-        )
+    return readings.groupBy("sensors_id", "hour").agg(
+        *first,
+        F.count(F.lit(1)).alias("readings"),
+        F.count(valid).alias("value_count"),
+        F.min(valid).alias("min_value"),
+        F.max(valid).alias("max_value"),
+        F.avg(valid).alias("avg_value"),
     )
 
 
+def new_hours_rollup(readings: DataFrame, since, as_of) -> DataFrame:
+    """The rollup of every hour that holds a reading with ``since < added_on <= as_of``, with ``new_readings``.
+
+    All sensors of such an hour are included, with or without new readings. Only the first and
+    last of these hours go to the driver, to bound the scan; the hours themselves are joined.
+    """
+    is_new = (F.col("added_on") > lt.instant_lit(lt.as_instant(since))) & (F.col("added_on") <= lt.instant_lit(lt.as_instant(as_of)))
+    ending = hour_ending(F.col("datetime")).alias("hour")
+    hours = readings.filter(is_new).select(ending).distinct()
+    first, last = hours.agg((F.min("hour") - F.expr("INTERVAL 1 HOUR")).cast("string"), F.max("hour").cast("string")).first()
+    due = readings.filter((F.col("datetime") > F.lit(first).cast("timestamp")) & (F.col("datetime") <= F.lit(last).cast("timestamp")))
+    due = due.select("*", ending).join(hours, "hour", "left_semi")
+    return _aggregated(due, F.count_if(F.coalesce(is_new, F.lit(False))).alias("new_readings"))
+
+
 def with_day_key(rollup: DataFrame) -> DataFrame:
     return rollup.withColumn("day_key", F.date_format("hour", "yyyyMMdd"))
 

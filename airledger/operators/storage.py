@@ -215,6 +215,23 @@ def parse_archive_file_names(listing: DataFrame) -> DataFrame:
     )
 
 
+def leftover_files(listing: DataFrame, ledger: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """Listed location-day files that no ledger row points to, and whether each can be spared. Nothing is deleted.
+
+    ``status`` is 'superseded' if the ledger's own file for that site and day is listed and not
+    empty, 'unknown' if the ledger has no such day, else 'unlinked': it may be the day's only copy.
+    """
+    pointer = F.coalesce(F.col("key"), md.field(F.col("metadata"), "Key"))
+    pointed = ledger.select(*KEY, F.when(K.key_bucket(pointer, bucket) == bucket, K.with_extension(K.key_object(pointer))).alias("object_key"))
+    filled = listing.filter("size > 0").select(F.col("key").alias("object_key"), F.lit(True).alias("filled")).distinct()
+    days = pointed.join(filled, "object_key", "left").groupBy(*KEY).agg(F.coalesce(F.max("filled"), F.lit(False)).alias("replaced"))
+    named = listing.select("key", "size", K.file_node(F.col("key")).alias("sensor_nodes_id"), K.file_day(F.col("key")).alias("day"))
+    unlinked = named.filter(F.col("key").rlike(K.LOCATION_FILE)).join(
+        pointed.select(F.col("object_key").alias("key")), "key", "left_anti")
+    status = F.when(F.col("replaced").isNull(), "unknown").when(F.col("replaced"), "superseded").otherwise("unlinked")
+    return unlinked.join(days, KEY, "left").select("key", *KEY, "size", status.alias("status"))
+
+
 def normalize_keys(ledger: DataFrame, default_bucket: str = DEFAULT_BUCKET, extension: str = "csv.gz") -> DataFrame:
     """Bucket and object key of each ledger key, bucket defaulted and extension completed."""
     rows = ledger.filter(F.col("key").isNotNull())

@@ -150,3 +150,14 @@ def hourly_rollup(spark: SparkSession, root: str, hours=None, table: str | None
     target = table or new_run_dir(spark, "rollup")
     rollup.refresh_hourly_rollup(spark, SourceTables(spark, root).measurements, target, hours)
     return rollup.read_rollup(spark, target)
+
+
+def hourly_rollup_hours(spark: SparkSession, root: str, since="2024-04-14T12:00:00", as_of="2024-04-15T12:00:00",
+                        table: str | None = None) -> DataFrame:
+    """Refresh the hours that readings arriving in (since, as_of] belong to; the rows put into the rollup table."""
+    utc_session(spark)
+    work = new_run_dir(spark, "rollup")
+    rollup.new_hours_rollup(SourceTables(spark, root).measurements, since, as_of).write.parquet(f"{work}/fresh")
+    fresh = spark.read.parquet(f"{work}/fresh")
+    rollup.replace_hours(spark, fresh, fresh, table or f"{work}/table")
+    return fresh

@@ -92,6 +92,12 @@ def parse_archive_file_names(spark: SparkSession, root: str) -> DataFrame:
     return storage.parse_archive_file_names(SourceTables(spark, root).archive_objects)
 
 
+def leftover_files(spark: SparkSession, root: str) -> DataFrame:
+    """Archive files that no ledger row points to, and which of them another file replaces."""
+    t = SourceTables(spark, root)
+    return storage.leftover_files(t.archive_objects, t.export_logs)
+
+
 def normalize_keys(spark: SparkSession, root: str) -> DataFrame:
     """Bucket and object key of every ledger key."""
     return storage.normalize_keys(SourceTables(spark, root).export_logs)
