@@ -35,6 +35,7 @@ from airledger.session import new_run_dir, utc_session
 from airledger.sinks import folders
 from airledger.sinks.ledger_store import LedgerStore
 from airledger.sinks.location_files import write_location_days
+from airledger.sources.location_files import stored_columns
 from airledger.sources.tables import SourceTables
 
 KEY = L.KEY
@@ -322,3 +323,13 @@ def location_day_file_digest(spark: SparkSession, root: str, previous=AS_OF - dt
 
     earlier = publication("earlier", t.measurements.filter(F.col("added_on") <= lt.instant_lit(previous)))
     return changed_files(earlier, publication("later", t.measurements))
+
+
+def export_parquet_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish every site-day as Parquet and list the columns that each file stores."""
+    t = SourceTables(spark, root)
+    target = (out or new_run_dir(spark, "parquet")).rstrip("/")
+    pub = Publisher(spark, t, root=f"{target}/files", work=f"{target}/work")
+    rows = pub.records_for(R.location_days(spark, t).select(*KEY))
+    manifest = pub._persist(write_location_days(rows, "parquet", pub.root), "manifests")
+    return stored_columns(manifest.select(*KEY, F.col("key").alias("path"))).drop("path")
