@@ -35,6 +35,19 @@ def test_language_model_probabilities_add_up(spark):
     assert np.allclose(model.reshape(-1, perplexity.SYMBOLS).sum(1), 1, atol=1e-5)
 
 
+def test_language_model_tells_all_characters_apart(spark):
+    spelled = [tuple(perplexity._spelling(unit)) for unit in range(0x10000)]
+    assert len(set(spelled)) == len(spelled)
+    cut = {s[:n] for s in spelled for n in range(1, len(s))}
+    assert not cut & set(spelled)  # no spelling begins another one, so texts can be read back
+
+    words = ["\u0434\u043e\u043c \u0438 \u0441\u0430\u0434", "7 + 7 = 14"]  # made up for the test
+    model = perplexity.kneser_ney(perplexity.sequence_counts(documents(spark, words * 5)))
+    other = [w.translate({0x434: 0x43C, 0x441: 0x449, 0x37: 0x39, 0x2B: 0x25}) for w in words]  # once in the same classes
+    found = [r.surprisal for r in perplexity.surprisals(documents(spark, words + other), model).orderBy("doc_id").collect()]
+    assert found[0] < found[2] and found[1] < found[3]
+
+
 def test_quality_keeps_good_and_drops_bad_documents(spark, data_dir):
     rows = perplexity.document_quality(spark, f"{data_dir}/sf0.1")
     kept = rows.join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id").groupBy("quality").agg(
