@@ -253,6 +253,13 @@ def location_day_coverage(spark: SparkSession, t) -> DataFrame:
 PIECE_ROWS = 2_000_000
 
 
+def busy_sites(readings: DataFrame, dimension: DataFrame, rows: int) -> DataFrame:
+    """Sites with more than ``rows`` readings; only they can have a site-day of that size. Reads no time and computes no days."""
+    owners = dimension.select("sensors_id", "sensor_nodes_id")
+    return join_dimension(readings.select("sensors_id"), owners, "sensors_id").groupBy("sensor_nodes_id").count().filter(
+        F.col("count") > rows).select("sensor_nodes_id")
+
+
 def large_day_pieces(located: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """How to cut site-days of more than ``piece_rows`` readings: ``piece`` and ``pieces`` for each sensor and minute.
 

@@ -112,12 +112,17 @@ class Publisher:
         readings = self.tables.measurements
         if bounds is not None and bounds["lo"] is not None:
             readings = R.pushdown_window(readings, bounds["lo"], bounds["hi"])
-        located = R.restrict_to_days(R.located_readings(readings, self.dimension()), wanted)
+        dimension = self.dimension()
+        located = R.restrict_to_days(R.located_readings(readings, dimension), wanted)
         keep = ("sensor_nodes_id", "day", "datetime_utc")
         # No site-day can be larger than all readings together; only then is it worth counting them by day.
         if readings.count() > self.piece_rows:
-            pieces = self._persist(R.large_day_pieces(located, self.piece_rows), "pieces")
-            if not pieces.isEmpty():
+            busy = self._persist(R.busy_sites(readings, dimension, self.piece_rows), "busy")
+            pieces = None
+            if not busy.isEmpty():
+                theirs = R.located_readings(readings, dimension.join(F.broadcast(busy), "sensor_nodes_id", "left_semi"))
+                pieces = self._persist(R.large_day_pieces(R.restrict_to_days(theirs, wanted), self.piece_rows), "pieces")
+            if pieces is not None and not pieces.isEmpty():
                 located, keep = R.with_pieces(located, pieces), (*keep, "piece", "pieces")
         return R.export_projection(located.withColumn("datetime_utc", F.col("datetime")), keep=keep)
 
@@ -300,7 +305,7 @@ def location_day_file_bytes(spark: SparkSession, root: str, out: str | None = No
     t = SourceTables(spark, root)
     target = (out or new_run_dir(spark, "file_bytes")).rstrip("/")
     pub = Publisher(spark, t, root=f"{target}/files", work=f"{target}/work")
-    rows = pub.records_for(R.location_days(spark, t).select(*KEY))
+    rows = pub.records_for(pub._persist(R.location_days(spark, t).select(*KEY), "days"))
     # One scan and one shuffle write every format of each day.
     manifest = pub._persist(write_location_days(rows, FORMATS, pub.root, pub.key_root), "manifests")
     return manifest.select(*KEY, "format", "key", "records", "bytes")
@@ -330,6 +335,6 @@ def export_parquet_schema(spark: SparkSession, root: str, out: str | None = None
     t = SourceTables(spark, root)
     target = (out or new_run_dir(spark, "parquet")).rstrip("/")
     pub = Publisher(spark, t, root=f"{target}/files", work=f"{target}/work")
-    rows = pub.records_for(R.location_days(spark, t).select(*KEY))
+    rows = pub.records_for(pub._persist(R.location_days(spark, t).select(*KEY), "days"))
     manifest = pub._persist(write_location_days(rows, "parquet", pub.root), "manifests")
     return stored_columns(manifest.select(*KEY, F.col("key").alias("path"))).drop("path")

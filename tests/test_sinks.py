@@ -7,8 +7,11 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from airledger.operators import records
 from airledger.sinks.location_files import write_location_days
+from airledger.sources.tables import SourceTables
 
 SCHEMA = ("sensor_nodes_id long, day date, location_id long, sensors_id long, location string, datetime string, "
           "lat double, lon double, parameter string, units string, value double, datetime_utc timestamp")
@@ -137,3 +140,25 @@ def test_a_write_that_fails_midway_leaves_the_old_file(spark, scratch):
         failed = write(batch(2.0, pa.float64()), batch("no number", pa.string()))[0]
         assert failed["error"] and failed["key"] is None and open(key, "rb").read() == before
         assert os.listdir(os.path.dirname(key)) == [os.path.basename(key)]
+
+
+def test_a_site_day_has_one_writer_after_any_join(spark, data_dir, scratch):
+    """Spark may turn a join on the same keys into a broadcast join once it knows how small the days are."""
+    t = SourceTables(spark, f"{data_dir}/sf0.01")
+    located = records.located_readings(t.measurements.repartition(4), records.dimension_from(spark, t))
+    rows = records.export_projection(located.withColumn("datetime_utc", F.col("datetime")), keep=("sensor_nodes_id", "day", "datetime_utc"))
+    adaptive = "spark.sql.adaptive"
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", f"{adaptive}.autoBroadcastJoinThreshold": "10m",
+                f"{adaptive}.coalescePartitions.enabled": "false"}  # as with more rows than fit one task
+    before = {n: spark.conf.get(n, None) for n in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        wanted = records.restrict_to_days(rows, records.location_days(spark, t))
+        found = write_location_days(wanted, "csv", scratch).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert {(r.sensor_nodes_id, r.day): r.records for r in found} == {
+        (r.sensor_nodes_id, r.day): r.records for r in records.location_days(spark, t).collect()}
+    assert len(found) == len({r.key for r in found})
