@@ -62,14 +62,17 @@ def offset_seconds(ts: Column, tz: Column) -> Column:
 
 
 def offset_text(seconds: Column) -> Column:
-    """'+HH:MM' or '-HH:MM' for an offset in seconds (built without format_string, which is slow)."""
+    """'+HH:MM' or '-HH:MM' for an offset in seconds; those of whole quarters of an hour, as nearly all are, come from a list."""
+    first, last = -MAX_WEST_HOURS * 4, MAX_EAST_HOURS * 4
+    usual = [f"{'-' if q < 0 else '+'}{abs(q) // 4:02d}:{abs(q) % 4 * 15:02d}" for q in range(first, last + 1)]
+    listed = (seconds % 900 == 0) & seconds.between(first * 900, last * 900)
     mag = F.abs(seconds)
-    return F.concat(
+    return F.when(listed, F.get(F.lit(usual), (seconds / 900 - first).cast("int"))).otherwise(F.concat(
         F.when(seconds < 0, F.lit("-")).otherwise(F.lit("+")),
         F.lpad((mag / 3600).cast("int").cast("string"), 2, "0"),
         F.lit(":"),
         F.lpad(((mag % 3600) / 60).cast("int").cast("string"), 2, "0"),
-    )
+    ))
 
 
 def format_local_time(ts: Column, tz: Column) -> Column:

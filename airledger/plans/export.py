@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,8 @@ from airledger.sources.tables import SourceTables
 
 KEY = L.KEY
 OUTCOME_COLUMNS = ["sensor_nodes_id", "day", "format", "key", "records", "has_error"]
+#: Most readings that a task of the file writer sorts and writes, on average.
+TASK_ROWS = 500_000
 BATCH_TABLES = {
     "claims": "sensor_nodes_id long, day date",
     "outcomes": "sensor_nodes_id long, day date, format string, key string, records long, has_error boolean, msec long, "
@@ -106,25 +108,48 @@ class Publisher:
     def dimension(self) -> DataFrame:
         return R.dimension_from(self.spark, self.tables)
 
-    def records_for(self, wanted: DataFrame) -> DataFrame:
-        """Published rows of the wanted location-days, with the reading instant for ordering."""
-        bounds = wanted.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    def write_files(self, wanted: DataFrame | None = None, fmt: str | Sequence[str] | None = None,
+                    key_root: str | None = None) -> DataFrame:
+        """Write the files of the wanted location-days, by default of all that have readings; their persisted manifest.
+
+        Every task writes ``TASK_ROWS`` readings or fewer on average, so its memory does not grow with the archive.
+        """
         readings = self.tables.measurements
-        if bounds is not None and bounds["lo"] is not None:
-            readings = R.pushdown_window(readings, bounds["lo"], bounds["hi"])
+        if wanted is not None:
+            bounds = wanted.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+            if bounds["lo"] is not None:
+                readings = R.pushdown_window(readings, bounds["lo"], bounds["hi"])
         dimension = self.dimension()
-        located = R.restrict_to_days(R.located_readings(readings, dimension), wanted)
+        located, later = R.located_readings(readings, dimension).filter(F.col("day").isNotNull()), None
         keep = ("sensor_nodes_id", "day", "datetime_utc")
+        rows = readings.count()
         # No site-day can be larger than all readings together; only then is it worth counting them by day.
-        if readings.count() > self.piece_rows:
-            busy = self._persist(R.busy_sites(readings, dimension, self.piece_rows), "busy")
-            pieces = None
-            if not busy.isEmpty():
-                theirs = R.located_readings(readings, dimension.join(F.broadcast(busy), "sensor_nodes_id", "left_semi"))
-                pieces = self._persist(R.large_day_pieces(R.restrict_to_days(theirs, wanted), self.piece_rows), "pieces")
-            if pieces is not None and not pieces.isEmpty():
-                located, keep = R.with_pieces(located, pieces), (*keep, "piece", "pieces")
-        return R.export_projection(located.withColumn("datetime_utc", F.col("datetime")), keep=keep)
+        pieces = self._pieces(readings, dimension, wanted) if rows > self.piece_rows else None
+        if wanted is not None:
+            if R.fits_broadcast(wanted):
+                located = R.restrict_to_days(located, F.broadcast(wanted))
+            elif pieces is not None:
+                located = R.restrict_to_days(located, wanted)
+            else:
+                later = wanted
+        if pieces is not None:
+            located, keep = R.with_pieces(located, pieces), (*keep, "piece", "pieces")
+        records = R.export_projection(located.withColumn("datetime_utc", F.col("datetime")), keep=keep)
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = cores * -(-rows // (cores * TASK_ROWS)) if rows > TASK_ROWS else None
+        return self._persist(
+            write_location_days(records, fmt or self.fmt, self.root, key_root or self.key_root, tasks, later), "manifests")
+
+    def _pieces(self, readings: DataFrame, dimension: DataFrame, wanted: DataFrame | None) -> DataFrame | None:
+        """How to cut the site-days that are too large for one task; None if there are none."""
+        busy = self._persist(R.busy_sites(readings, dimension, self.piece_rows), "busy")
+        if busy.isEmpty():
+            return None
+        theirs = R.located_readings(readings, dimension.join(F.broadcast(busy), "sensor_nodes_id", "left_semi"))
+        if wanted is not None:
+            theirs = R.restrict_to_days(theirs, wanted)
+        pieces = self._persist(R.large_day_pieces(theirs, self.piece_rows), "pieces")
+        return None if pieces.isEmpty() else pieces
 
     def write(self, wanted: DataFrame) -> DataFrame:
         """Write the wanted location-days; one outcome row per distinct wanted pair.
@@ -133,8 +158,7 @@ class Publisher:
         null key and records. The outcomes are persisted, so the writes happen once.
         """
         wanted = wanted.select(*KEY).distinct()
-        manifest = self._persist(
-            write_location_days(self.records_for(wanted), self.fmt, self.root, self.key_root), "manifests")
+        manifest = self.write_files(wanted)
         joined = wanted.join(manifest, KEY, "left")
         failed = F.col("error").isNotNull()
         outcomes = joined.select(
@@ -305,10 +329,8 @@ def location_day_file_bytes(spark: SparkSession, root: str, out: str | None = No
     t = SourceTables(spark, root)
     target = (out or new_run_dir(spark, "file_bytes")).rstrip("/")
     pub = Publisher(spark, t, root=f"{target}/files", work=f"{target}/work")
-    rows = pub.records_for(pub._persist(R.location_days(spark, t).select(*KEY), "days"))
     # One scan and one shuffle write every format of each day.
-    manifest = pub._persist(write_location_days(rows, FORMATS, pub.root, pub.key_root), "manifests")
-    return manifest.select(*KEY, "format", "key", "records", "bytes")
+    return pub.write_files(fmt=FORMATS).select(*KEY, "format", "key", "records", "bytes")
 
 
 def location_day_file_digest(spark: SparkSession, root: str, previous=AS_OF - dt.timedelta(days=6, hours=12),
@@ -335,6 +357,5 @@ def export_parquet_schema(spark: SparkSession, root: str, out: str | None = None
     t = SourceTables(spark, root)
     target = (out or new_run_dir(spark, "parquet")).rstrip("/")
     pub = Publisher(spark, t, root=f"{target}/files", work=f"{target}/work")
-    rows = pub.records_for(pub._persist(R.location_days(spark, t).select(*KEY), "days"))
-    manifest = pub._persist(write_location_days(rows, "parquet", pub.root), "manifests")
+    manifest = pub.write_files(fmt="parquet", key_root=pub.root)
     return stored_columns(manifest.select(*KEY, F.col("key").alias("path"))).drop("path")

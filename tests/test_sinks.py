@@ -1,7 +1,10 @@
 """Per-location-day files: exact CSV dialect, gzip and Parquet round trips, failures."""
 
+import csv
 import datetime as dt
 import gzip
+import io
+import math
 import os
 
 import pyarrow as pa
@@ -10,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.operators import records
-from airledger.sinks.location_files import write_location_days
+from airledger.sinks.location_files import FILE_SCHEMA, _Rows, write_location_days
 from airledger.sources.tables import SourceTables
 
 SCHEMA = ("sensor_nodes_id long, day date, location_id long, sensors_id long, location string, datetime string, "
@@ -44,6 +47,31 @@ def test_csv_bytes(spark, scratch):
     assert m.key == path and m.bytes == len(data)
 
 
+def test_csv_lines_equal_those_of_the_csv_module():
+    """All kinds of awkward values, made up for the test."""
+    texts = ["a", 'q"x"', "", "né,\r\n", None, "µg/m³", "𝄞"]
+    numbers = [0.0, -0.0, math.nan, math.inf, None, 1e16, 1e-07, 5e-324, 13.0, 0.1 + 0.2]
+    rows = [[i % 3 or None, 2**62 - i, texts[i % 7], texts[i % 5], *(numbers[i * k % 10] for k in (1, 3)), texts[i % 4], "u", numbers[i % 9]]
+            for i in range(200)]
+    batch = pa.RecordBatch.from_pylist([dict(zip(FILE_SCHEMA.names, r)) for r in rows], schema=FILE_SCHEMA)
+    for start, end in ((0, 200), (17, 60), (5, 5)):
+        want = io.StringIO()
+        csv.writer(want, quoting=csv.QUOTE_NONNUMERIC, lineterminator="\r\n").writerows(
+            [None if v != v else v for v in row] for row in rows[start:end])
+        assert _Rows(batch).csv_bytes(start, end, header=False) == want.getvalue().encode()
+    assert _Rows(batch.slice(17)).csv_bytes(0, 43, header=False) == _Rows(batch).csv_bytes(17, 60, header=False)
+
+
+def test_listed_days_are_written_whole_from_one_shuffle(spark, scratch):
+    rows = spark.range(3000).select(
+        (F.col("id") % 10).alias("sensor_nodes_id"), F.lit(dt.date(2024, 3, 10)).alias("day"), F.lit(1).cast("long").alias("location_id"),
+        F.col("id").alias("sensors_id"), *(F.lit("x").alias(c) for c in ("location", "datetime", "parameter", "units")),
+        *(F.lit(1.5).alias(c) for c in ("lat", "lon", "value")), F.lit(dt.datetime(2024, 3, 10)).alias("datetime_utc"))
+    only = rows.filter("sensor_nodes_id < 7").select("sensor_nodes_id", "day")  # each day many times
+    manifest = write_location_days(rows, "csv", scratch, partitions=5, only=only)
+    assert sorted((m.sensor_nodes_id, m.records) for m in manifest.collect()) == [(n, 300) for n in range(7)]
+
+
 def test_gzip_and_parquet_round_trip(spark, scratch):
     write_location_days(_records(spark), "csv", f"{scratch}/a").collect()
     write_location_days(_records(spark), "csv.gz", f"{scratch}/b").collect()
