@@ -42,8 +42,10 @@ KEY = L.KEY
 OUTCOME_COLUMNS = ["sensor_nodes_id", "day", "format", "key", "records", "has_error"]
 #: Most readings that a task of the file writer sorts and writes, on average.
 TASK_ROWS = 500_000
+#: About so many location-days of successive limited runs are published by one job.
+DAYS_TOGETHER = 200_000
 BATCH_TABLES = {
-    "claims": "sensor_nodes_id long, day date",
+    "claims": "sensor_nodes_id long, day date, batch int",
     "outcomes": "sensor_nodes_id long, day date, format string, key string, records long, has_error boolean, msec long, "
                 "error string, message string, written_on timestamp, batch int",
     "recorded": "sensor_nodes_id long, day date",
@@ -93,9 +95,15 @@ class Publisher:
     def commit(self, ledger: DataFrame) -> DataFrame:
         return self.store.commit(ledger)
 
-    def update(self, days: DataFrame, transition: Callable[[DataFrame], DataFrame]) -> None:
-        """Store the ledger rows that ``transition`` changes; it touches only ``days``."""
-        self.store.update(self.tables.export_logs, days, transition)
+    def update(self, days: DataFrame, transition: Callable[[DataFrame], DataFrame], by: str | None = None) -> None:
+        """Store the ledger rows that ``transition`` changes; it touches only ``days``.
+
+        With ``by``, a column of ``days``, each of its values gives a ledger version of its own, in order.
+        """
+        if by is None:
+            self.store.update(self.tables.export_logs, days, transition)
+        else:
+            self.store.update_in_steps(self.tables.export_logs, days, transition, by)
 
     def _persist(self, df: DataFrame, kind: str) -> DataFrame:
         self._runs += 1
@@ -174,12 +182,15 @@ class Publisher:
         )
         return self._persist(outcomes, "outcomes")
 
-    def record(self, outcomes: DataFrame, as_of: dt.datetime | None = None) -> None:
-        """Record the outcomes in the ledger: successes marked exported, failures marked in error."""
+    def record(self, outcomes: DataFrame, as_of: dt.datetime | None = None, by: str | None = None) -> None:
+        """Record the outcomes in the ledger: successes marked exported, failures marked in error.
+
+        ``by`` is the column that numbers the runs, if there are several; the ledger then gets a version after each.
+        """
         at = as_of or self.as_of
         ok = outcomes.filter(~F.col("has_error"))
         bad = outcomes.filter(F.col("has_error"))
-        self.update(outcomes, lambda rows: L.mark_error(L.mark_exported(rows, ok, at, CURRENT_VERSION), bad, at))
+        self.update(outcomes, lambda rows: L.mark_error(L.mark_exported(rows, ok, at, CURRENT_VERSION), bad, at), by)
 
     def export(self, wanted: DataFrame) -> DataFrame:
         """Write the wanted days, then record them in the ledger; the outcomes."""
@@ -193,19 +204,24 @@ class Publisher:
             ledger = ledger.join(done, KEY, "left_anti")
         return L.pending_days(self.spark, ledger, t.sensor_nodes, t.timezones, self.as_of, limit, self.complete_at)
 
-    def export_pending(self, limit: int | None = EXPORT_LIMIT, done: DataFrame | None = None) -> DataFrame:
+    def export_pending(self, limit: int | None = EXPORT_LIMIT, done: DataFrame | None = None, rounds: int = 1) -> DataFrame:
         """Claim the next pending days (recorded first), publish them, record the outcomes.
 
         Days listed in ``done`` are passed over. A batch that a stopped run left in the same
         ``work`` folder is finished before anything new is claimed.
+
+        With ``rounds``, the days of so many successive runs, each of ``limit`` days, are claimed and written together
+        and then recorded run by run. As the runs have no day in common, this gives what one after the other would.
         """
         newest = max(self._batches("claims"), default=0)
         if newest and newest not in self._batches("recorded"):
             self._finish(newest)
-        taken = self._persist(self.pending(self.ledger(), limit, done).select(*KEY), "taken")
+        taken = self._persist(self.pending(self.ledger(), limit and limit * rounds, done).select(*KEY, "position"), "taken")
         if taken.isEmpty():
             return self.spark.createDataFrame([], BATCH_TABLES["outcomes"])
-        self._store(newest + 1, "claims", taken)
+        last = self.batch_rows("claims").agg(F.max("batch")).first()[0] or 0
+        turn = F.floor((F.col("position") - 1) / F.lit(limit)) if limit else F.lit(0)
+        self._store(newest + 1, "claims", taken.select(*KEY, (turn + last + 1).cast("int").alias("batch")))
         return self._finish(newest + 1)
 
     # -- claimed batches: what each step left is a table of its own, complete once it has its marker
@@ -233,9 +249,10 @@ class Publisher:
         claims = self.batch_rows("claims", batch)
         if batch not in self._batches("outcomes"):
             self.update(claims, lambda rows: L.mark_queued(rows, claims, self.as_of))
-            self._store(batch, "outcomes", self.write(claims).withColumn("batch", F.lit(batch)))
+            self._store(batch, "outcomes", self.write(claims).join(claims.groupBy(*KEY).agg(F.min("batch").alias("batch")), KEY))
         outcomes = self.batch_rows("outcomes", batch)
-        self.record(outcomes, outcomes.first()["written_on"])
+        first, last, written_on = outcomes.agg(F.min("batch"), F.max("batch"), F.min("written_on")).first()
+        self.record(outcomes, written_on, "batch" if first < last else None)
         self._store(batch, "recorded", claims.limit(0))
         return outcomes
 
@@ -292,9 +309,12 @@ def drain_export_backlog(spark: SparkSession, root: str, limit: int = EXPORT_LIM
     A day is published in one round only, also if its data changed after ``as_of`` and it
     therefore stays pending for later runs. A restart with the same ``work`` folder finishes
     the round that was cut off and goes on from there, with the result of an unbroken run.
+
+    Many rounds are written by one job, as the time for each does not depend on its size. The ledger still gets a
+    version after every round.
     """
     pub = Publisher(spark, SourceTables(spark, root), fmt=fmt, root=out, work=work, as_of=as_of)
-    while not pub.export_pending(limit, pub.batch_rows("claims")).isEmpty():
+    while not pub.export_pending(limit, pub.batch_rows("claims"), max(1, DAYS_TOGETHER // limit)).isEmpty():
         pass
     return pub.batch_rows("outcomes").select(*KEY, "batch", "key", "records", "has_error")
 

@@ -89,9 +89,31 @@ class LedgerStore:
         rows = changed_rows(self.current(initial), days, transition)
         number = self._next()
         rows.withColumn(_UPDATE, F.lit(number).cast("long")).write.mode("errorifexists").parquet(self._dir("changes", number))
+        self._compact_if_due(initial)
+        return number
+
+    def update_in_steps(self, initial: DataFrame, days: DataFrame, transition: Callable[[DataFrame], DataFrame], by: str) -> None:
+        """Like ``update``, but with an update for each value of ``by``, a whole number in ``days``, in ascending order.
+
+        One job computes all of them, so a day may only belong to one step. Each appears complete, by a rename.
+        """
+        steps = days.groupBy(*KEY).agg(F.min(by).alias("_step"))
+        rows = changed_rows(self.current(initial), days, transition).join(steps, KEY)
+        number = (F.col("_step") - F.lit(steps.agg(F.min("_step")).first()[0]) + F.lit(self._next())).cast("long")
+        staging = folders.attempt_dir(self.path, "steps")
+        rows.select(*LEDGER_COLUMNS, number.alias(_UPDATE), number.alias("_step")).repartition("_step").write.partitionBy(
+            "_step").parquet(staging)
+        fs, path_cls = folders.hadoop_fs(self.spark, staging)
+        found = {int(path.rsplit("=", 1)[1]): path for path in folders.glob_names(self.spark, f"{staging}/_step=*")}
+        for n, path in sorted(found.items()):
+            fs.create(path_cls(f"{path}/_SUCCESS")).close()
+            folders.move_into_place(self.spark, path, self._dir("changes", n))
+        folders.remove_own(self.spark, staging)
+        self._compact_if_due(initial)
+
+    def _compact_if_due(self, initial: DataFrame) -> None:
         if len(self.pending_updates()) >= self.compact_after:
             self.compact(initial)
-        return number
 
     def compact(self, initial: DataFrame) -> DataFrame:
         """Write the current ledger as a snapshot, so that reading has no changes to merge."""

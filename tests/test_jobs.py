@@ -88,6 +88,16 @@ def test_drain_numbers_rounds(spark, root, scratch):
         (dt.date(2024, 3, 10), 10, 1), (dt.date(2024, 3, 10), 20, 2)]
 
 
+def test_drain_writes_its_rounds_together_and_versions_the_ledger_after_each(spark, root, scratch, monkeypatch):
+    whole, writes = export.Publisher.write, []
+    monkeypatch.setattr(export.Publisher, "write", lambda self, wanted: writes.append(1) or whole(self, wanted))
+    export.drain_export_backlog(spark, root, limit=1, fmt="csv", out=f"{scratch}/out", work=f"{scratch}/work", as_of=AS_OF)
+    store = export.Publisher(spark, SourceTables(spark, root), work=f"{scratch}/work").store
+    assert len(writes) == 1
+    # The claims of both rounds, then each round's outcomes.
+    assert [sorted(r.sensor_nodes_id for r in store.changes(n).collect()) for n in store.pending_updates()] == [[10, 20], [10], [20]]
+
+
 def test_drain_ends_when_days_changed_after_the_run(spark, root, scratch):
     """With an early ``as_of`` the changes lie ahead, so the days stay pending for later runs."""
     ahead = spark.read.parquet(f"{root}/export_logs.parquet").withColumn("modified_on", F.lit(dt.datetime(2030, 1, 1)))
