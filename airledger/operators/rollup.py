@@ -142,7 +142,7 @@ def replace_hours(spark: SparkSession, fresh: DataFrame, hour_keys: DataFrame, t
     days = [r["day_key"] for r in with_day_key(hours).select("day_key").distinct().collect()]
     if not days:
         return
-    kept = read_rollup(spark, table, days).join(hours, "hour", "left_anti")
+    kept = read_rollup(spark, table, days).join(F.broadcast(hours), "hour", "left_anti")
     replace_days(spark, kept.unionByName(fresh.select(*ROLLUP_COLUMNS)), days, table)
 
 

@@ -147,15 +147,18 @@ class RollupHandler:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         self.tables.land(batch, epoch)
         landed = self.spark.read.parquet(f"{self.tables.landed_path}/epoch={epoch}")
-        hours = landed.select(rollup.hour_ending(F.col("datetime")).alias("hour")).distinct()
+        hours = landed.select(rollup.hour_ending(F.col("datetime")).alias("hour")).distinct().persist()
         bounds = hours.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
         if bounds["lo"] is None:
+            hours.unpersist()
             return
         readings = self.tables.measurements.filter(
             (F.col("datetime") > lt.instant_lit(bounds["lo"] - dt.timedelta(hours=1)))
             & (F.col("datetime") <= lt.instant_lit(bounds["hi"])))
-        readings = readings.join(hours, rollup.hour_ending(F.col("datetime")) == hours.hour, "left_semi")
+        # Few hours, however many readings: without the hint, all readings are shuffled by hour first.
+        readings = readings.join(F.broadcast(hours), rollup.hour_ending(F.col("datetime")) == hours.hour, "left_semi")
         rollup.replace_hours(self.spark, rollup.hourly_rollup(readings), hours, self.table)
+        hours.unpersist()
 
 
 def stream_hourly_rollup(spark: SparkSession, readings: DataFrame, tables: SourceTables, work: str,
