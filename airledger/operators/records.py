@@ -112,7 +112,7 @@ def fits_broadcast(dimension: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     return _size_checks[check]
 
 
-def join_dimension(fact: DataFrame, dimension: DataFrame, key: str, how: str = "inner",
+def join_dimension(fact: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "inner",
                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension only under a checked size."""
     small = fits_broadcast(dimension, max_rows)

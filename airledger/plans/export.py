@@ -325,7 +325,7 @@ def late_days(spark: SparkSession, t, ledger: DataFrame) -> DataFrame:
     located = R.located_readings(t.measurements.select("sensors_id", "datetime", "added_on"), dim)
     exported = ledger.filter(F.col("exported_on").isNotNull()).select(*KEY, "exported_on")
     return (
-        located.join(exported, KEY)
+        R.join_dimension(located, exported, KEY)
         .groupBy(*KEY)
         .agg(F.count_if(F.col("added_on") > F.col("exported_on")).alias("late_rows"),
              F.count(F.lit(1)).alias("records"))
