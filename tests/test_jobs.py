@@ -57,6 +57,15 @@ def test_large_days_are_written_in_pieces(spark, root, scratch):
     assert all(a.hi < b.lo for a, b in zip(rows, rows[1:]))
 
 
+def test_more_readings_are_written_by_more_tasks(spark, root, scratch, monkeypatch):
+    whole, tasks = export.write_location_days, []
+    monkeypatch.setattr(export, "write_location_days", lambda *args: tasks.append(args[4]) or whole(*args))
+    monkeypatch.setattr(export, "TASK_ROWS", 1)
+    pub = export.Publisher(spark, SourceTables(spark, root), fmt="csv", root=f"{scratch}/out", work=f"{scratch}/work", as_of=AS_OF)
+    assert pub.write_files().count() > 0
+    assert tasks[0] >= pub.tables.measurements.count()
+
+
 def test_late_reading_rewrites_only_its_file(spark, root, scratch):
     t = SourceTables(spark, root)
     pub = export.Publisher(spark, t, fmt="csv", root=f"{scratch}/out", work=f"{scratch}/work", as_of=AS_OF)
