@@ -30,9 +30,11 @@ def apply_changes(ledger: DataFrame, changes: DataFrame, updates: Mapping[str, C
 
     ``updates`` maps ledger columns to expressions over the ledger's columns and the
     ``changes`` columns (prefixed ``new_`` by the caller to avoid clashes).
+
+    The changes may be as many as the ledger has rows, so they are never broadcast, however few bytes they take in Parquet.
     """
     marked = changes.dropDuplicates(KEY).withColumn(_HIT, F.lit(True))
-    joined = ledger.join(marked, KEY, "left")
+    joined = ledger.join(marked.hint("merge"), KEY, "left")
     hit = F.coalesce(F.col(_HIT), F.lit(False))
     out = []
     for c in LEDGER_COLUMNS:

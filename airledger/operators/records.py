@@ -114,9 +114,12 @@ def fits_broadcast(dimension: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
 
 def join_dimension(fact: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "inner",
                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension only under a checked size."""
+    """Join a fact table to a dimension, broadcasting the dimension only under a checked size.
+
+    Parquet packs long lists of keys so well that Spark itself would take them for short ones and broadcast them.
+    """
     small = fits_broadcast(dimension, max_rows)
-    return fact.join(F.broadcast(dimension) if small else dimension, key, how)
+    return fact.join(F.broadcast(dimension) if small else dimension.hint("merge"), key, how)
 
 
 def located_readings(readings: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -167,7 +167,7 @@ class Publisher:
         """
         wanted = wanted.select(*KEY).distinct()
         manifest = self.write_files(wanted)
-        joined = wanted.join(manifest, KEY, "left")
+        joined = wanted.join(manifest.hint("merge"), KEY, "left")
         failed = F.col("error").isNotNull()
         outcomes = joined.select(
             *KEY,

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airledger.operators.records import join_dimension
 from airledger.sinks import folders
 from airledger.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
 
@@ -44,7 +45,7 @@ def changed_rows(ledger: DataFrame, days: DataFrame, transition: Callable[[DataF
     It may only touch the location-days in ``days``, so it is applied to these rows alone.
     """
     before = F.struct(*LEDGER_COLUMNS)
-    touched = ledger.join(days.select(*KEY).distinct(), KEY, "left_semi").withColumn("_before", before)
+    touched = join_dimension(ledger, days.select(*KEY).distinct(), KEY, "left_semi").withColumn("_before", before)
     return transition(touched).filter(~before.eqNullSafe(F.col("_before"))).select(*LEDGER_COLUMNS)
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from airledger.functions import metadata
 from airledger.functions.ranking import with_position
 from airledger.operators import ledger as L
+from airledger.operators import records as R
 from airledger.sinks.ledger_store import LedgerStore
-from airledger.sources.tables import LEDGER_COLUMNS, SourceTables
+from airledger.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA, SourceTables
 from tests import tiny
 
 AS_OF = dt.datetime(2024, 4, 16, 12, 0)
@@ -146,3 +147,18 @@ def test_unknown_metadata_stays(spark):
     rows = spark.createDataFrame([('{"msec": 7, "own": {"a": [1]}, "error": "old"}',), ('{"own": null}',), (None,)], "metadata string")
     got = rows.select(metadata.merge(F.col("metadata"), error=F.lit("E"))).collect()
     assert [json.loads(r[0]) for r in got] == [{"msec": 7, "error": "E", "own": {"a": [1]}}, {"error": "E", "own": None}, {"error": "E"}]
+
+
+def test_long_lists_of_days_are_not_broadcast(spark, scratch):
+    # Packed so well that the planner would take the list for a short one.
+    spark.range(2000).selectExpr("id AS sensor_nodes_id", "DATE'2024-03-10' AS day").write.parquet(f"{scratch}/days")
+    days = spark.read.parquet(f"{scratch}/days")
+    ledger = days.select("*", *(F.lit(None).cast(LEDGER_SCHEMA[c].dataType).alias(c) for c in LEDGER_COLUMNS if c not in L.KEY))
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin" in plan(R.join_dimension(ledger, days, L.KEY, "left_semi"))
+    for joined in (R.join_dimension(ledger, days, L.KEY, "left_semi", max_rows=1999), L.mark_queued(ledger, days, AS_OF)):
+        assert "BroadcastHashJoin" not in plan(joined)
+        assert joined.count() == 2000
