@@ -22,6 +22,7 @@ frequency table with Spark's own stateful aggregation.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,14 +94,17 @@ class ArrivalHandler:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         stamp = self.clock()
         self.tables.land(batch, epoch)
-        landed = self.spark.read.parquet(f"{self.tables.landed_path}/epoch={epoch}")
+        landed = self.spark.read.schema(SCHEMAS["measurements"]).parquet(f"{self.tables.landed_path}/epoch={epoch}")
         latest = landed.agg(F.max("added_on").alias("m")).first()["m"]
         if latest is None:
             return
         dim = R.dimension_from(self.spark, self.tables).select("sensors_id", "sensor_nodes_id", "tz")
-        touched = R.located_readings(landed.select("sensors_id", "datetime"), dim).select(*L.KEY).distinct().persist()
+        days = R.located_readings(landed.select("sensors_id", "datetime"), dim).select(*L.KEY).distinct()
+        # Stored, not cached: Spark keeps all shuffle partitions of a cached table, and the ledger would get a file from each.
+        stored = f"{self.work}/touched/{uuid.uuid4().hex}"
+        days.write.parquet(stored)
+        touched = self.spark.read.schema(days.schema).parquet(stored)
         self.store.update(self.tables.export_logs, touched, lambda rows: L.mark_modified(rows, touched, stamp))
-        touched.unpersist()
         if self.publish:
             self.publisher(stamp, min(lt.as_instant(latest), self.as_of)).export_pending(limit=None)
 

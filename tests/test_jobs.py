@@ -241,3 +241,16 @@ def test_dump_keeps_existing_days_and_cleans_its_staging(spark, root, scratch):
     assert not [n for n in os.listdir(out) if n.startswith("_")]
     rows = dump.read_dumps(spark, again).count()
     assert rows == dump.read_dumps(spark, [again[-1]]).count() + dump.read_dumps(spark, again[:2]).count()
+
+
+def test_arriving_readings_store_a_small_ledger_update_in_one_file(spark, root, scratch):
+    from airledger.streaming.jobs import ArrivalHandler
+
+    tables = SourceTables(spark, root)
+    handler = ArrivalHandler(spark, tables, scratch, publish=False, clock=lambda: AS_OF)
+    handler(tables.measurements, 0)
+    changed = handler.store.changes(1)
+    assert {(r.sensor_nodes_id, r.day, r.modified_on) for r in changed.collect()} == {
+        (10, dt.date(2024, 3, 9), AS_OF), (10, dt.date(2024, 3, 10), AS_OF), (20, dt.date(2024, 3, 10), AS_OF),
+        (30, dt.date(2024, 1, 15), AS_OF)}
+    assert len(changed.inputFiles()) == 1
