@@ -263,13 +263,20 @@ def busy_sites(readings: DataFrame, dimension: DataFrame, rows: int) -> DataFram
         F.col("count") > rows).select("sensor_nodes_id")
 
 
-def large_day_pieces(located: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
+def large_days(located: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Site-days of more than ``piece_rows`` readings."""
+    key = ["sensor_nodes_id", "day"]
+    return located.groupBy(*key).count().filter(F.col("count") > piece_rows).select(*key)
+
+
+def large_day_pieces(located: DataFrame, piece_rows: int = PIECE_ROWS, large: DataFrame | None = None) -> DataFrame:
     """How to cut site-days of more than ``piece_rows`` readings: ``piece`` and ``pieces`` for each sensor and minute.
 
-    Pieces follow the order of the file, by sensor and time, and hold about ``piece_rows`` readings each.
+    Pieces follow the order of the file, by sensor and time, and hold about ``piece_rows`` readings each. ``large`` lists
+    the site-days to cut, if they are known.
     """
     key = ["sensor_nodes_id", "day"]
-    large = located.groupBy(*key).count().filter(F.col("count") > piece_rows).select(*key)
+    large = large_days(located, piece_rows) if large is None else large
     slots = located.join(large, key, "left_semi").groupBy(*key, "sensors_id", _minute("datetime").alias("minute")).count()
     day = Window.partitionBy(*key)
     before = F.sum("count").over(day.orderBy("sensors_id", "minute")) - F.col("count")

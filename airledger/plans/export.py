@@ -154,10 +154,11 @@ class Publisher:
         if busy.isEmpty():
             return None
         theirs = R.located_readings(readings, dimension.join(F.broadcast(busy), "sensor_nodes_id", "left_semi"))
+        # Counted by day first: most busy sites have no such day, and then nothing else is needed.
+        large = self._persist(R.large_days(theirs, self.piece_rows), "large")
         if wanted is not None:
-            theirs = R.restrict_to_days(theirs, wanted)
-        pieces = self._persist(R.large_day_pieces(theirs, self.piece_rows), "pieces")
-        return None if pieces.isEmpty() else pieces
+            large = R.restrict_to_days(large, wanted)
+        return None if large.isEmpty() else self._persist(R.large_day_pieces(theirs, self.piece_rows, large), "pieces")
 
     def write(self, wanted: DataFrame) -> DataFrame:
         """Write the wanted location-days; one outcome row per distinct wanted pair.

@@ -254,3 +254,10 @@ def test_arriving_readings_store_a_small_ledger_update_in_one_file(spark, root,
         (10, dt.date(2024, 3, 9), AS_OF), (10, dt.date(2024, 3, 10), AS_OF), (20, dt.date(2024, 3, 10), AS_OF),
         (30, dt.date(2024, 1, 15), AS_OF)}
     assert len(changed.inputFiles()) == 1
+
+
+def test_busy_site_without_a_large_day_is_not_cut(spark, root, scratch):
+    pub = export.Publisher(spark, SourceTables(spark, root), fmt="csv", root=f"{scratch}/out", work=f"{scratch}/work", piece_rows=4)
+    records_of = {(r.sensor_nodes_id, r.day): r.records for r in pub.write_files().collect()}
+    assert records_of[(10, dt.date(2024, 3, 10))] == 4 and records_of[(10, dt.date(2024, 3, 9))] == 1
+    assert os.listdir(f"{scratch}/work/busy") and not os.path.exists(f"{scratch}/work/pieces")
